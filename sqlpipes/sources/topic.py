@@ -79,8 +79,8 @@ def parse_json_payload(msgs: DataFrame) -> DataFrame:
     """Decode ``msg_value`` as an event JSON object.
 
     Adds the typed payload fields plus ``decodable``: the value is a JSON
-    object whose fields have their declared types. ``event_time`` is parsed
-    from ISO-8601 text; text that is not a timestamp leaves it NULL.
+    object whose fields have their declared types, ``event_time`` being
+    ISO-8601 text.
     """
     payload = F.from_json(F.col("msg_value").cast("string"), EVENT_JSON_SCHEMA, _JSON_OPTIONS)
     j = msgs.withColumn("_j", payload)
@@ -95,7 +95,12 @@ def parse_json_payload(msgs: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.col("_j.event_time")).alias("event_time"),
         F.col("_j.device").alias("device"),
         F.col("_j.props").alias("props"),
-        (F.col("msg_value").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("decodable"),
+        # Declared types hold, and event_time text, when present, is a timestamp.
+        (
+            F.col("msg_value").isNotNull()
+            & F.col("_j._corrupt_record").isNull()
+            & (F.col("_j.event_time").isNull() | F.try_to_timestamp(F.col("_j.event_time")).isNotNull())
+        ).alias("decodable"),
     )
 
 
