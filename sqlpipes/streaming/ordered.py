@@ -1,0 +1,105 @@
+"""An ordered buffer per key for stateful stream operators.
+
+Rows reach a stateful function in no particular order. ``ordered_scan``
+keeps each key's rows in state until the event-time watermark has passed
+them, then releases them in (time, tie-breaker) order to a step function
+that carries its own small state from row to row. Rows behind the
+watermark on arrival are late and dropped, so rows are always released in
+order and the result does not depend on micro-batch boundaries.
+
+The state of a key is its pending rows plus the step's carry, kept as JSON
+text in ``applyInPandasWithState``; an event-time timer fires when the
+watermark passes the oldest pending row. With ``idle_ms`` the carry is
+dropped once the watermark is that far past the key's last row. A key's
+rows are processed by one task in order, which is what the sequential
+semantics of these operators require.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField("pending", T.StringType()), T.StructField("carry", T.StringType())]
+)
+
+
+def _encode(rows: list[dict]) -> str:
+    return json.dumps(rows, default=str)
+
+
+def ordered_scan(
+    df: DataFrame,
+    key: str,
+    ts_col: str,
+    tie_col: str,
+    columns: list[str],
+    step: Callable[[dict | None, list[dict]], tuple[dict | None, list[dict]]],
+    output_schema: T.StructType,
+    idle_ms: int | None = None,
+) -> DataFrame:
+    """Run ``step`` over each key's rows in order; ``df`` must carry a watermark on ``ts_col``.
+
+    Rows are passed to ``step`` as dicts with ``ts_col`` as epoch
+    microseconds. ``step(carry, rows)`` returns the new carry and output
+    rows (dicts matching ``output_schema``).
+    """
+    fields = [f.name for f in output_schema.fields]
+    in_cols = list(dict.fromkeys([key, ts_col, tie_col] + columns))
+    # The timestamp column stays (it carries the watermark); the function
+    # reads its copy in epoch microseconds.
+    prepared = df.selectExpr(*[f"`{c}`" for c in in_cols], f"unix_micros(`{ts_col}`) AS `_t_us`")
+
+    def fn(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pending_txt, carry_txt = state.get
+            pending = json.loads(pending_txt)
+            carry = json.loads(carry_txt) if carry_txt else None
+        else:
+            pending, carry = [], None
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        last_us = carry.get("_last_us") if carry else None
+        seen = {r[tie_col] for r in pending}
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for rec in pdf.to_dict("records"):
+                    t_us = int(rec.pop("_t_us"))
+                    rec = {c: (None if pd.isna(v) else (v.item() if hasattr(v, "item") else v)) for c, v in rec.items()}
+                    rec[ts_col] = t_us
+                    if last_us is not None and rec[ts_col] < last_us:
+                        continue
+                    if rec[tie_col] in seen:
+                        continue
+                    seen.add(rec[tie_col])
+                    pending.append(rec)
+        ready = sorted((r for r in pending if r[ts_col] < wm_us), key=lambda r: (r[ts_col], r[tie_col]))
+        pending = [r for r in pending if r[ts_col] >= wm_us]
+        out = []
+        if ready:
+            user = {k2: v for k2, v in (carry or {}).items() if k2 != "_last_us"} if carry else None
+            user, out = step(user if carry else None, ready)
+            carry = dict(user or {})
+            carry["_last_us"] = ready[-1][ts_col]
+        if pending:
+            state.update((_encode(pending), json.dumps(carry) if carry else None))
+            state.setTimeoutTimestamp(min(r[ts_col] for r in pending) // 1000)
+        elif carry and idle_ms is not None and wm_us > carry["_last_us"] + idle_ms * 1000:
+            state.remove()
+        elif carry:
+            state.update(("[]", json.dumps(carry)))
+            if idle_ms is not None:
+                state.setTimeoutTimestamp(carry["_last_us"] // 1000 + idle_ms)
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=fields)
+
+    return prepared.groupBy(key).applyInPandasWithState(
+        fn, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    )
