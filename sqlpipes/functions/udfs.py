@@ -1,14 +1,14 @@
 """User functions registered for pipeline SQL.
 
 Scalar functions are SQL functions, which Catalyst inlines into generated
-code. The aggregate is a vectorised pandas UDF applied to split groups whose
-partial results merge with built-in sums, so one group never has to fit in
-one task. The table function is a Python UDTF used with ``LATERAL``.
+code. The aggregate computes its partial state with a vectorised pandas
+step per batch of rows and merges the partials with built-in sums, so no
+group has to fit in one task. The table function is a Python UDTF used
+with ``LATERAL``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,34 +32,40 @@ def register_fare_band(spark: SparkSession) -> None:
     spark.sql(FARE_BAND_SQL)
 
 
-@F.pandas_udf(T.DoubleType())
-def sum_ln(x: pd.Series) -> float:
-    """Sum of natural logarithms of a group's values (a partial aggregate)."""
-    import numpy as np
+def log_partials(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Partial state of the geometric mean, per Arrow batch: (group, n, sum of ln).
 
-    return float(np.log(x.astype("float64")).sum())
+    A vectorised Python step over each batch of rows, so memory is bounded
+    by the batch size whatever the size of a group.
+    """
+    schema = T.StructType(
+        [df.schema[g] for g in group]
+        + [T.StructField("_n", T.LongType()), T.StructField("_sl", T.DoubleType())]
+    )
 
+    def partials(batches):
+        import numpy as np
 
-@F.pandas_udf(T.LongType())
-def count_values(x: pd.Series) -> int:
-    """Number of non-null values of a group (a partial aggregate)."""
-    return int(x.count())
+        for pdf in batches:
+            pdf = pdf[pdf[value].notna()]
+            if pdf.empty:
+                continue
+            pdf = pdf.assign(_l=np.log(pdf[value].astype("float64")))
+            agg = pdf.groupby(group, dropna=False).agg(_n=("_l", "size"), _sl=("_l", "sum")).reset_index()
+            yield agg[[*group, "_n", "_sl"]]
 
+    return df.select(*group, value).mapInPandas(partials, schema)
 
-def geomean(
-    df: DataFrame, group: list[str], value: str, split_col: str, splits: int = 256
-) -> DataFrame:
-    """Geometric mean of positive ``value`` per ``group``.
 
-    Each group is split ``splits`` ways by a hash of ``split_col``; the
-    pandas aggregate sees one split at a time and returns the sum of logs,
-    and the splits merge as sums. Output: group columns, n, geomean.
+def geomean(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Geometric mean of positive ``value`` per ``group``: exp(mean(ln(value))).
+
+    A user-defined aggregate in two phases: a vectorised partial step per
+    batch of rows (``log_partials``) and a merge of the partial states with
+    built-in sums, which Spark pre-aggregates before the shuffle. Output:
+    group columns, n, geomean.
     """
-    parts = (
-        df.withColumn("_split", F.pmod(F.xxhash64(F.col(split_col)), F.lit(splits)))
-        .groupBy(*group, "_split")
-        .agg(count_values(F.col(value)).alias("_n"), sum_ln(F.col(value)).alias("_sl"))
-    )
+    parts = log_partials(df, group, value)
     return parts.groupBy(*group).agg(
         F.sum("_n").alias("n"), F.exp(F.sum("_sl") / F.sum("_n")).alias("geomean")
     )

@@ -337,12 +337,12 @@ def udf_scalar_fare_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def udf_aggregate_geomean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily geometric mean of positive payment amounts, by a pandas aggregate."""
+    """Daily geometric mean of positive payment amounts, by a user-defined aggregate."""
     ev = _events(spark, data_dir)
     pays = ev.where((F.col("kind") == "pay") & (F.col("amount_cents") > 0)).withColumn(
         "event_date", F.to_date("event_time")
     )
-    return udfs.geomean(pays, ["event_date"], "amount_cents", "event_id")
+    return udfs.geomean(pays, ["event_date"], "amount_cents")
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
