@@ -1,6 +1,7 @@
 """Shared fixtures: one local Spark session and DuckDB over the same tables.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR. Every job test runs twice: over the sf0.01
+tables and over ``odd``, a small copy of the tables with nulls, repeated rows and repeated keys.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request) -> str:
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")
