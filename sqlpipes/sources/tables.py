@@ -21,6 +21,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over every core when it has fewer splits than cores.
+
+    A Parquet file written as one row group is read by one task however many
+    rows it holds, and whatever is fused into the scan stage (payload
+    decoding, say) then runs on one core. A round-robin repartition costs one
+    shuffle of the scanned rows and lets that work run everywhere. A scan with
+    at least as many splits as cores, which is every table of real size, is
+    returned unchanged, so no shuffle is added at scale. Filters and column
+    pruning still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sqlpipes.sources.tables import read_table, stream_table
+from sqlpipes.sources.tables import read_table, spread_scan, stream_table
 
 JSON_TOPIC = "rides.events.v1"
 CSV_TOPIC = "rides.events.csv"
@@ -63,7 +63,8 @@ EVENT_COLUMNS = [
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TOPIC_TABLE)
+    """Batch read of the topic table, spread over all cores before decoding."""
+    return spread_scan(read_table(spark, data_dir, TOPIC_TABLE))
 
 
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=None) -> DataFrame:
@@ -75,6 +76,19 @@ def normalize_kind(col: Column) -> Column:
     return F.lower(F.trim(col))
 
 
+def decode_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add column ``name`` holding ``value``, computed once per row.
+
+    Catalyst pushes a filter through a projection by copying the projected
+    expression into the filter, so a filter on decoded fields would decode
+    each message once per field it names, and below any repartition, in the
+    scan task. The value is therefore produced by a generator (the single
+    element of an exploded array): a filter on generated columns stays above
+    the generator, while filters on the input columns still reach the scan.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_json_payload(msgs: DataFrame) -> DataFrame:
     """Decode ``msg_value`` as an event JSON object.
 
@@ -83,7 +97,7 @@ def parse_json_payload(msgs: DataFrame) -> DataFrame:
     ISO-8601 text.
     """
     payload = F.from_json(F.col("msg_value").cast("string"), EVENT_JSON_SCHEMA, _JSON_OPTIONS)
-    j = msgs.withColumn("_j", payload)
+    j = decode_once(msgs, payload, "_j")
     return j.select(
         *[c for c in msgs.columns if c != "msg_value"],
         "msg_value",
@@ -154,29 +168,30 @@ def parse_csv_payload(msgs: DataFrame) -> DataFrame:
     Adds the typed fields plus ``decodable``.
     """
     line = F.col("msg_value").cast("string")
-    df = msgs.withColumn("_line", line).withColumn(
-        "_ok_shape", F.col("_line").rlike(CSV_LINE_PATTERN)
+    fields = F.struct(
+        line.rlike(CSV_LINE_PATTERN).alias("ok_shape"),
+        *[F.regexp_extract(line, CSV_LINE_PATTERN, i).alias(f"raw{i}") for i in range(1, len(CSV_FIELDS) + 1)],
     )
+    df = decode_once(msgs, fields, "_csv")
+    texts = {}
     for i, (name, _) in enumerate(CSV_FIELDS, start=1):
-        raw = F.col(f"_raw{i}")
-        text = (
-            F.when(raw.startswith('"'), F.regexp_replace(F.expr(f"substring(_raw{i}, 2, length(_raw{i}) - 2)"), '""', '"'))
+        raw = F.col(f"_csv.raw{i}")
+        texts[name] = (
+            F.when(raw.startswith('"'), F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"'))
             .when(raw == "", F.lit(None).cast("string"))
             .otherwise(raw)
         )
-        df = df.withColumn(f"_raw{i}", F.regexp_extract(F.col("_line"), CSV_LINE_PATTERN, i))
-        df = df.withColumn(f"_txt_{name}", text)
     converted = []
     for name, typ in CSV_FIELDS:
-        txt = F.col(f"_txt_{name}")
+        txt = texts[name]
         if typ == "string":
             val = txt
         elif typ == "timestamp":
             val = F.try_to_timestamp(txt)
         else:
-            val = F.expr(f"try_cast(`_txt_{name}` AS {typ})")
+            val = txt.try_cast(typ)
         converted.append((name, txt, val))
-    ok = F.col("msg_value").isNotNull() & F.col("_ok_shape")
+    ok = F.col("msg_value").isNotNull() & F.col("_csv.ok_shape")
     for name, txt, val in converted:
         ok = ok & (txt.isNull() | val.isNotNull())
     out = df.select(
