@@ -32,10 +32,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     returned unchanged, so no shuffle is added at scale. Filters and column
     pruning still reach the scan through the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = few_splits(df)
+    return df.repartition(cores) if cores else df
+
+
+def few_splits(batch: DataFrame) -> int:
+    """The core count when ``batch`` scans in fewer splits than that, else 0."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return cores if batch.rdd.getNumPartitions() < cores else 0
 
 
 def stream_table(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sqlpipes.sources.tables import read_table, spread_scan, stream_table
+from sqlpipes.sources.tables import few_splits, read_table, spread_scan, stream_table
 
 JSON_TOPIC = "rides.events.v1"
 CSV_TOPIC = "rides.events.csv"
@@ -68,7 +68,15 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=None) -> DataFrame:
-    return stream_table(spark, data_dir, TOPIC_TABLE, max_files_per_trigger)
+    """Streaming read of the topic table.
+
+    When the table scans in fewer splits than there are cores (one large
+    row group, say), each micro-batch is spread over all cores before
+    decoding, as in the batch read.
+    """
+    stream = stream_table(spark, data_dir, TOPIC_TABLE, max_files_per_trigger)
+    cores = few_splits(read_table(spark, data_dir, TOPIC_TABLE))
+    return stream.repartition(cores) if cores else stream
 
 
 def normalize_kind(col: Column) -> Column:
