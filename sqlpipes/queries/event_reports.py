@@ -7,7 +7,7 @@ ranks or joins it. Jobs take ``(spark, data_dir)`` and return a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlpipes.functions import udfs
@@ -166,16 +166,19 @@ def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(F.col("kind") == "search", ordk)).alias("first_search"),
         F.max(F.when(F.col("kind") == "pay", ordk)).alias("last_pay"),
     )
-    n = lambda c: F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
     return per_session.groupBy(F.to_date("start").alias("session_date")).agg(
         F.count("*").alias("sessions"),
-        n(F.col("searched")).alias("searched"),
-        n(F.col("booked")).alias("booked"),
-        n(F.col("paid")).alias("paid"),
-        n(F.col("last_pay") > F.col("first_search")).alias("search_to_pay"),
+        _count_true(F.col("searched")).alias("searched"),
+        _count_true(F.col("booked")).alias("booked"),
+        _count_true(F.col("paid")).alias("paid"),
+        _count_true(F.col("last_pay") > F.col("first_search")).alias("search_to_pay"),
     )
 
 
+def _count_true(c: Column) -> Column:
+    return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+
 def win_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: previous and next kind of the account, gap and first kind."""
     ev = _events(spark, data_dir).select("event_id", "account_id", "kind", "event_time")
