@@ -98,3 +98,85 @@ def running_sum(
     totals = totals.select(key, "_seg", F.coalesce(F.sum("_seg_total").over(ws), F.lit(0)).alias("_before"))
     res = seg.join(totals, [key, "_seg"], "left")
     return res.withColumn(out, F.col("_before") + F.col("_in_seg")).drop("_seg", "_in_seg", "_before")
+
+
+def ranks_within(
+    df: DataFrame,
+    group: str,
+    value: str,
+    tiebreak: str,
+    partitions: int,
+) -> DataFrame:
+    """Add ``row_number``, ``rank`` and ``dense_rank`` within ``group``.
+
+    Rows are ordered by ``value`` descending (NULLs last); ``row_number``
+    breaks ties by ``tiebreak`` ascending, ``rank`` and ``dense_rank`` give
+    equal values (NULLs included) the same number.
+
+    A ``Window.partitionBy(group)`` would sort a whole group in one task. Here
+    the rows are range-partitioned on (group, value, tiebreak) into
+    ``partitions`` contiguous ranges, so a hot group (or a hot value, since
+    the tiebreak takes part in the bounds) spreads over many tasks. Each
+    range numbers its rows locally; a summary with one row per (range,
+    group) then gives every range its offsets: rows before it, distinct
+    values before it, and how many rows before it share its first value,
+    which repairs ties that cross a range border.
+    """
+    desc = F.col(value).desc_nulls_last()
+    ranged = df.repartitionByRange(partitions, F.col(group), desc, F.col(tiebreak)).withColumn(
+        "_p", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_p", group).orderBy(desc, F.col(tiebreak))
+    local = (
+        ranged.withColumn("_lrn", F.row_number().over(w))
+        .withColumn("_lrank", F.rank().over(Window.partitionBy("_p", group).orderBy(desc)))
+        .withColumn("_ldense", F.dense_rank().over(Window.partitionBy("_p", group).orderBy(desc)))
+    )
+    summary = local.groupBy("_p", group).agg(
+        F.count("*").alias("_n"),
+        F.min_by(F.struct(F.col(value).alias("v")), "_lrn").alias("_first"),
+        F.max_by(F.struct(F.col(value).alias("v")), "_lrn").alias("_last"),
+        F.max("_lrank").alias("_max_lrank"),
+        F.max("_ldense").alias("_nd"),
+    )
+    ws = Window.partitionBy(group).orderBy("_p")
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    # A NULL _prev_last means no earlier range; its field v may be a NULL value.
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(ws))
+    continues = F.col("_prev_last").isNotNull() & F.col("_prev_last.v").eqNullSafe(F.col("_first.v"))
+    whole = F.col("_first.v").eqNullSafe(F.col("_last.v"))
+    last_cnt = F.col("_n") - F.col("_max_lrank") + 1
+    # Rows carrying a range's last value, counted back through earlier ranges
+    # that hold only that value: a run restarts where a range does not.
+    summary = summary.withColumn("_run_start", F.when(continues & whole, 0).otherwise(1))
+    summary = summary.withColumn("_run", F.sum("_run_start").over(ws.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = summary.withColumn(
+        "_carry",
+        F.sum(F.when(F.col("_run_start") == 1, last_cnt).otherwise(F.col("_n"))).over(
+            Window.partitionBy(group, "_run").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    offsets = summary.select(
+        "_p",
+        group,
+        F.col("_first.v").alias("_first_v"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_off"),
+        F.when(continues, F.lag("_carry").over(ws)).otherwise(0).alias("_tie_before"),
+        # Distinct values of earlier ranges, each border value once; a range
+        # that continues its predecessor's last value counts that value too.
+        (
+            F.coalesce(F.sum("_nd").over(before), F.lit(0))
+            - F.coalesce(F.sum(F.when(continues, 1).otherwise(0)).over(before), F.lit(0))
+            - F.when(continues, 1).otherwise(0)
+        ).alias("_dense_before"),
+    )
+    j = local.join(offsets, ["_p", group])
+    at_first = F.col(value).eqNullSafe(F.col("_first_v"))
+    return j.select(
+        *df.columns,
+        (F.col("_row_off") + F.col("_lrn")).cast("int").alias("row_number"),
+        (F.col("_row_off") + F.col("_lrank") - F.when(at_first, F.col("_tie_before")).otherwise(0))
+        .cast("int")
+        .alias("rank"),
+        (F.col("_dense_before") + F.col("_ldense")).cast("int").alias("dense_rank"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlpipes.operators.joins import asof_join
+from sqlpipes.operators.ordered import ranks_within
 from sqlpipes.operators.sizing import small_side
 from sqlpipes.session import prepare
 from sqlpipes.sources import changelog, topic
@@ -25,17 +26,14 @@ def tier_norm(col="tier"):
 
 
 def win_rank_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by balance within their normalised tier."""
-    a = _accounts(spark, data_dir).withColumn("tier_norm", tier_norm())
-    w = Window.partitionBy("tier_norm").orderBy(F.col("balance_cents").desc())
-    return a.select(
-        "account_id",
-        "tier_norm",
-        "balance_cents",
-        F.row_number().over(w.orderBy(F.col("balance_cents").desc(), "account_id")).alias("row_number"),
-        F.rank().over(w).alias("rank"),
-        F.dense_rank().over(w).alias("dense_rank"),
-    )
+    """Accounts ranked by balance within their normalised tier.
+
+    A handful of tiers hold every account, so a window per tier would sort a
+    whole tier in one task; the ranking runs over range partitions instead.
+    """
+    a = _accounts(spark, data_dir).select("account_id", tier_norm().alias("tier_norm"), "balance_cents")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ranks_within(a, "tier_norm", "balance_cents", "account_id", parts)
 
 
 def sort_limit_offset(spark: SparkSession, data_dir: str, skip: int = 10, take: int = 20) -> DataFrame:

@@ -1,0 +1,65 @@
+"""Range-partitioned ranking against a brute-force ranking in Python."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from sqlpipes.operators.ordered import ranks_within
+
+
+def brute_force(rows):
+    """rows: (id, grp, val). Order by val desc with NULLs last, ties by id."""
+    out = {}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[1], []).append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
+        rank = dense = 0
+        prev = object()
+        for i, (rid, _, val) in enumerate(members, start=1):
+            if val != prev:
+                rank, dense, prev = i, dense + 1, val
+            out[rid] = (i, rank, dense)
+    return out
+
+
+def made_up_rows(seed, n, groups, values, null_share):
+    # Made-up rows for the test: few groups, few values, so ties and NULLs cross range borders.
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        g = rnd.choice(groups)
+        v = None if rnd.random() < null_share else rnd.choice(values)
+        rows.append((i, g, v))
+    return rows
+
+
+CASES = [
+    (1, 500, ["a", "b", "c"], list(range(10)), 0.1, 7),
+    (2, 400, ["hot"], [5, 5, 5, 7], 0.0, 13),
+    (3, 300, ["x", "y"], [1], 0.5, 9),
+    (4, 50, ["a", "b", "c", "d", "e"], list(range(100)), 0.0, 40),
+    (5, 200, ["only-null"], [None], 1.0, 6),
+]
+
+
+@pytest.mark.parametrize("seed,n,groups,values,null_share,parts", CASES)
+def test_ranks_within_equal_brute_force(spark, seed, n, groups, values, null_share, parts):
+    rows = made_up_rows(seed, n, groups, values, null_share)
+    df = spark.createDataFrame(rows, "id bigint, grp string, val bigint")
+    got = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in ranks_within(df, "grp", "val", "id", parts).collect()}
+    assert got == brute_force(rows)
+
+
+def test_hot_group_spreads_over_ranges(spark):
+    rows = made_up_rows(6, 2000, ["hot"], [1, 2, 3], 0.0)
+    df = spark.createDataFrame(rows, "id bigint, grp string, val bigint")
+    ranked = ranks_within(df, "grp", "val", "id", 8)
+    sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) < 2000
+    got = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in ranked.collect()}
+    assert got == brute_force(rows)
