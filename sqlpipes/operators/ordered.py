@@ -100,6 +100,29 @@ def running_sum(
     return res.withColumn(out, F.col("_before") + F.col("_in_seg")).drop("_seg", "_in_seg", "_before")
 
 
+def running_max(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    segment: Column,
+    out: str,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` over the key's rows up to this one.
+
+    Inside a segment the maximum is a window; the maximum of the key's
+    earlier segments comes from a per-segment summary.
+    """
+    seg = df.withColumn("_seg", segment)
+    w = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seg = seg.withColumn("_in_seg", F.max(value).over(w))
+    tops = seg.groupBy(key, "_seg").agg(F.max(value).alias("_seg_max"))
+    ws = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(key, "_seg", F.max("_seg_max").over(ws).alias("_before"))
+    res = seg.join(tops, [key, "_seg"], "left")
+    return res.withColumn(out, F.greatest("_before", "_in_seg")).drop("_seg", "_in_seg", "_before")
+
+
 def ranks_within(
     df: DataFrame,
     group: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sqlpipes.operators.joins import asof_join
-from sqlpipes.operators.ordered import ranks_within
+from sqlpipes.operators.ordered import ranks_within, running_max
 from sqlpipes.operators.sizing import small_side
 from sqlpipes.session import prepare
 from sqlpipes.sources import changelog, topic
@@ -158,8 +158,9 @@ def pays_with_tier_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Best change among all with source_ts up to each distinct source_ts.
     per_ts = ch.groupBy("account_id", "source_ts").agg(F.max("c").alias("c"))
-    w = Window.partitionBy("account_id").orderBy("source_ts").rowsBetween(Window.unboundedPreceding, 0)
-    steps = per_ts.select("account_id", "source_ts", F.max("c").over(w).alias("best"))
+    # Running best per account, in daily segments so a busy account is not one task.
+    steps = running_max(per_ts, "account_id", ["source_ts"], "c", F.date_trunc("day", "source_ts"), "best")
+    steps = steps.select("account_id", "source_ts", "best")
     j = asof_join(pays, steps, "account_id", "event_time", "source_ts")
     snap = small_side(_accounts(spark, data_dir).select(F.col("account_id").alias("_aid"), F.col("tier").alias("_snap_tier")))
     j = j.join(snap, j["account_id"] == snap["_aid"], "left")

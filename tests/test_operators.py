@@ -1,13 +1,18 @@
-"""Range-partitioned ranking against a brute-force ranking in Python."""
+"""Skew-safe operators against plain versions: ranking, running maximum and the as-of join."""
 
 from __future__ import annotations
 
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sqlpipes.operators.ordered import ranks_within
+from sqlpipes.operators.joins import asof_join
+from sqlpipes.operators.ordered import ranks_within, running_max
+from sqlpipes.sources import topic
+from sqlpipes.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 
 def brute_force(rows):
@@ -63,3 +68,26 @@ def test_hot_group_spreads_over_ranges(spark):
     assert max(sizes) < 2000
     got = {r["id"]: (r["row_number"], r["rank"], r["dense_rank"]) for r in ranked.collect()}
     assert got == brute_force(rows)
+
+
+def test_running_max_equals_plain_window(spark):
+    # Made-up readings of three keys over ten hours, one key holding most rows.
+    rnd = random.Random(7)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.choice([None, rnd.randint(0, 50)])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint")
+    seg = F.floor(F.col("t") / 60)
+    got = running_max(df, "k", ["t"], "v", seg, "best").select("k", "t", "best")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "t", F.max("v").over(w).alias("best"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_asof_join_buckets_equal_broadcast(spark, sf_dir):
+    taps = topic.events(spark, sf_dir).where("kind = 'tap_in' AND station_id IS NOT NULL")
+    taps = taps.select("event_id", "station_id", "event_time")
+    versions = read_table(spark, sf_dir, "fare_versions").select("station_id", "valid_from", "fare_cents")
+    versions = versions.dropDuplicates(["station_id", "valid_from"])
+    cols = ["event_id", "station_id", "valid_from", "fare_cents"]
+    small = asof_join(taps, versions, "station_id", "event_time", "valid_from").select(*cols)
+    large = asof_join(taps, versions, "station_id", "event_time", "valid_from", max_broadcast_rows=0).select(*cols)
+    assert_same_rows([tuple(r) for r in large.collect()], [tuple(r) for r in small.collect()])
