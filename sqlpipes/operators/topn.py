@@ -27,4 +27,5 @@ def dedup_keep(df: DataFrame, key: list[str], order: list[str], keep: str = "las
     row = F.struct(*[F.col(c) for c in others])
     ordk = F.struct(*[F.col(c) for c in order])
     pick = F.max_by(row, ordk) if keep == "last" else F.min_by(row, ordk)
-    return df.groupBy(*key).agg(pick.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    picked = df.groupBy(*key).agg(pick.alias("_row"))
+    return picked.select(*[F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in df.columns])

@@ -9,9 +9,11 @@ per-key changes, read back as the latest change of each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlpipes.operators.topn import dedup_keep
+
 BATCH_COL = "_batch"
 
 
@@ -56,9 +58,8 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         log = read_batches(spark, self.path, schema)
-        order = [F.col(self.order).desc()] if self.order else []
-        w = Window.partitionBy(*self.key).orderBy(*order, F.col(BATCH_COL).desc())
-        cur = log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        order = [self.order] if self.order else []
+        cur = dedup_keep(log, self.key, [*order, BATCH_COL], keep="last")
         if self.delete_col:
             cur = cur.where(~F.col(self.delete_col)).drop(self.delete_col)
         return cur.drop(BATCH_COL)
