@@ -123,6 +123,53 @@ def running_max(
     return res.withColumn(out, F.greatest("_before", "_in_seg")).drop("_seg", "_in_seg", "_before")
 
 
+def number_sessions(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    ts: str,
+    gap_us: int,
+    segment: Column,
+    out: str = "session_no",
+) -> DataFrame:
+    """Add ``out``: the 1-based session number of each row within its key.
+
+    A row starts a session when it is the key's first or follows the key's
+    previous row (in ``order``, whose first column is the timestamp ``ts``)
+    by more than ``gap_us`` microseconds. One window per (key, segment) flags
+    the starts after a row's in-segment predecessor and counts them; a
+    summary per segment (first and last time, starts inside) tells whether
+    the segment's first row starts a session and how many sessions began in
+    the key's earlier segments.
+    """
+    seg = df.withColumn("_seg", segment)
+    w = Window.partitionBy(key, "_seg").orderBy(*order)
+    micros = F.unix_micros(F.col(ts))
+    seg = seg.withColumn("_gap_new", F.coalesce((micros - F.lag(micros).over(w) > gap_us).cast("int"), F.lit(0)))
+    seg = seg.withColumn("_cum", F.sum("_gap_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = seg.groupBy(key, "_seg").agg(
+        F.min(micros).alias("_first_us"), F.max(micros).alias("_last_us"), F.sum("_gap_new").alias("_inside")
+    )
+    ws = Window.partitionBy(key).orderBy("_seg")
+    prev_last = F.lag("_last_us").over(ws)
+    summary = summary.withColumn(
+        "_first_new", F.when(prev_last.isNull() | (F.col("_first_us") - prev_last > gap_us), 1).otherwise(0)
+    )
+    summary = summary.select(
+        key,
+        "_seg",
+        "_first_new",
+        F.coalesce(
+            F.sum(F.col("_first_new") + F.col("_inside")).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    res = seg.join(summary, [key, "_seg"], "left")
+    return res.withColumn(out, F.col("_before") + F.col("_first_new") + F.col("_cum")).drop(
+        "_seg", "_gap_new", "_cum", "_first_new", "_before"
+    )
+
+
 def ranks_within(
     df: DataFrame,
     group: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sqlpipes.functions import udfs
 from sqlpipes.functions.days import day_slice
 from sqlpipes.operators.joins import asof_join, interval_join
-from sqlpipes.operators.ordered import running_sum, with_neighbours
+from sqlpipes.operators.ordered import number_sessions, with_neighbours
 from sqlpipes.operators.sizing import small_side
 from sqlpipes.operators.topn import top_n
 from sqlpipes.session import prepare
@@ -141,16 +141,7 @@ def sessionize(ev: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     Adds ``session_no`` (1-based per account). Both the gap test and the
     running count are segmented scans, safe for a hot account.
     """
-    nb = with_neighbours(ev, "account_id", EVENT_ORDER, ["event_time"], segment(), next_=False)
-    starts = nb.withColumn(
-        "_new",
-        F.when(
-            F.col("prev_event_time").isNull()
-            | (_micros_between(F.col("event_time"), F.col("prev_event_time")) > gap_s * 1_000_000),
-            1,
-        ).otherwise(0),
-    ).drop("prev_event_time")
-    return running_sum(starts, "account_id", EVENT_ORDER, "_new", segment(), "session_no").drop("_new")
+    return number_sessions(ev, "account_id", EVENT_ORDER, "event_time", gap_s * 1_000_000, segment())
 
 
 def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

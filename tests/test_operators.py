@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sqlpipes.operators.joins import asof_join
-from sqlpipes.operators.ordered import ranks_within, running_max
+from sqlpipes.operators.ordered import number_sessions, ranks_within, running_max, running_sum
 from sqlpipes.sources import topic
 from sqlpipes.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -91,3 +91,46 @@ def test_asof_join_buckets_equal_broadcast(spark, sf_dir):
     small = asof_join(taps, versions, "station_id", "event_time", "valid_from").select(*cols)
     large = asof_join(taps, versions, "station_id", "event_time", "valid_from", max_broadcast_rows=0).select(*cols)
     assert_same_rows([tuple(r) for r in large.collect()], [tuple(r) for r in small.collect()])
+
+
+def test_running_sum_equals_plain_window(spark):
+    # Made-up amounts of three keys, one key holding most rows.
+    rnd = random.Random(8)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.randint(-5, 50)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint")
+    got = running_sum(df, "k", ["t"], "v", F.floor(F.col("t") / 45), "total").select("k", "t", "total")
+    w = Window.partitionBy("k").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "t", F.sum("v").over(w).alias("total"))
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def brute_force_sessions(rows, gap_s):
+    out = {}
+    by_key = {}
+    for rid, k, t in rows:
+        by_key.setdefault(k, []).append((t, rid))
+    for members in by_key.values():
+        members.sort()
+        n, prev = 0, None
+        for t, rid in members:
+            if prev is None or t - prev > gap_s:
+                n += 1
+            out[rid] = n
+            prev = t
+    return out
+
+
+@pytest.mark.parametrize("segment_s", [60, 600, 3600, 10**9])
+def test_number_sessions_equal_brute_force(spark, segment_s):
+    # Made-up activity: bursts with gaps around the 30-minute limit, equal times included.
+    rnd = random.Random(segment_s)
+    rows = []
+    t = {1: 0, 2: 0, 3: 0}
+    for i in range(800):
+        k = rnd.choice([1, 1, 1, 2, 3])
+        t[k] += rnd.choice([0, 5, 60, 1799, 1800, 1801, 4000])
+        rows.append((i, k, t[k]))
+    df = spark.createDataFrame(rows, "id bigint, k bigint, s bigint").withColumn("ts", F.timestamp_seconds("s"))
+    seg = F.floor(F.col("s") / segment_s)
+    got = number_sessions(df, "k", ["ts", "id"], "ts", 1800 * 1_000_000, seg).select("id", "session_no").collect()
+    assert {r["id"]: r["session_no"] for r in got} == brute_force_sessions(rows, 1800)
