@@ -31,7 +31,7 @@ def _run_ordered(spark: SparkSession, data_dir: str, name: str, build) -> DataFr
         return runner.run_available_now(w, run.checkpoint)
 
     start()
-    runner.finish(spark, run, topic.messages(spark, data_dir).schema, start)
+    runner.finish(spark, run, topic.message_schema(spark, data_dir), start)
     return spark.read.schema(out.schema).parquet(run.output)
 
 

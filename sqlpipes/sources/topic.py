@@ -67,6 +67,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(read_table(spark, data_dir, TOPIC_TABLE))
 
 
+def message_schema(spark: SparkSession, data_dir: str):
+    """The topic table's schema, read from the file footers."""
+    return read_table(spark, data_dir, TOPIC_TABLE).schema
+
+
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger=None) -> DataFrame:
     """Streaming read of the topic table.
 
@@ -234,6 +239,7 @@ __all__ = [
     "CSV_LINE_PATTERN",
     "ARRIVAL_ORDER",
     "messages",
+    "message_schema",
     "message_stream",
     "parse_json_payload",
     "valid_json_events",

@@ -75,7 +75,7 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int
 
 
 def _message_schema(spark: SparkSession, data_dir: str):
-    return topic.messages(spark, data_dir).schema
+    return topic.message_schema(spark, data_dir)
 
 
 def control_stream(spark: SparkSession, run: Run, schema) -> DataFrame:
