@@ -22,15 +22,18 @@ def save(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_group_values(rows: DataFrame, keys: list[str], values: dict[str, Column], total: int, spread: str, named: str | None = None) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: list[str], values: dict[str, Column], total: int, spread: str, named: str | None = None, least: int = 1) -> DataFrame:
     """``rows`` with the aggregates ``values`` of their group, and optionally a ``named`` integer for each group.
 
     ``total`` is the number of rows, from which it follows which groups are hot; ``spread`` is a column whose hash
     deals out the rows of hot groups. ``keys`` must not be null and are strings or longs; they are not kept. Names are
     given in sorted order: hot groups count down from -1, the others up from 0 in each task. Equal keys and only equal
-    keys share a name, and a task that runs again gives the same names, because it sorts the same keys.
+    keys share a name, and a task that runs again gives the same names, because it sorts the same keys. Rows of groups
+    with fewer than ``least`` rows are left out.
     """
     found = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *(v.alias(k) for k, v in values.items()))
+    if least > 1:
+        found = found.where(F.col("_rows") >= least)
     limit = max(1.0, total * HOT_SHARE)
     hot, rest = found.where(F.col("_rows") > limit), found.where(F.col("_rows") <= limit)
     if named:
@@ -50,4 +53,6 @@ def with_group_values(rows: DataFrame, keys: list[str], values: dict[str, Column
     )
     joined = moved.join(rest, [F.col(k) == F.col(f"_key_{k}") for k in keys], "left")
     answer = F.coalesce("_hot", "_rest")
+    if least > 1:
+        joined = joined.where(answer.isNotNull())
     return joined.select(*(c for c in rows.columns if c not in keys), *(answer[c].alias(c) for c in out))
