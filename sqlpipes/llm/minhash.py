@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sqlpipes.llm.arrays import find_words, flat_text, lower_ascii, mix, pieces, shingle_hashes, span_hashes
 from sqlpipes.llm.components import components
 from sqlpipes.llm.groups import save, with_group_values
+from sqlpipes.operators.sizing import small_side
 from sqlpipes.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -189,6 +190,9 @@ def confirmed_links(docs: DataFrame, hubs: DataFrame, key: str, text: str, size:
             yield _batch(links, ["a", "b"])
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    # Most documents meet nobody; their texts are left out before any text is moved.
+    hubs = save(hubs, "minhash-meetings")
+    texts = texts.join(small_side(hubs.select("key")), "key", "left_semi")
     dealt = texts.join(hubs, "key").select("key", "text", "hubs").mapInArrow(deal, "hub long, low long, high long, key long, shingles binary")
     tiles = dealt.repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
     return tiles.mapInArrow(compare, "a long, b long")
