@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sqlpipes.sources.files import staged
+
 
 def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
@@ -193,8 +195,10 @@ def ranks_within(
     which repairs ties that cross a range border.
     """
     desc = F.col(value).desc_nulls_last()
-    ranged = df.repartitionByRange(partitions, F.col(group), desc, F.col(tiebreak)).withColumn(
-        "_p", F.spark_partition_id()
+    # Staged, because the ranges are used twice and Spark would sample their bounds anew for each use.
+    ranged = staged(
+        df.repartitionByRange(partitions, F.col(group), desc, F.col(tiebreak)).withColumn("_p", F.spark_partition_id()),
+        "ranks",
     )
     w = Window.partitionBy("_p", group).orderBy(desc, F.col(tiebreak))
     local = (

@@ -138,13 +138,17 @@ def backfill(
     ``compute(days)`` receives a DataFrame of the missing days and returns
     the rows of exactly those days. Only their partitions are written (the
     write overwrites partitions dynamically); days already present are not
-    recomputed, so a second run writes nothing. Returns the days written.
+    recomputed, so a second run writes nothing. A day without rows leaves no
+    partition, so finished days are also listed beside the partitions, where
+    readers of the table do not see them. Returns the days written.
     """
-    present = (
-        spark.read.parquet(target).select(day_col).distinct()
-        if _exists(spark, target)
-        else spark.createDataFrame([], f"{day_col} date")
-    )
+    finished = f"{target}/_finished_days"
+    present = spark.createDataFrame([], f"{day_col} date")
+    if _exists(spark, finished):
+        present = present.unionByName(spark.read.schema(present.schema).parquet(finished))
+    # The list comes first; a table that was filled without one is known by its partitions.
+    elif _exists(spark, target):
+        present = present.unionByName(spark.read.parquet(target).select(day_col).distinct())
     todo = missing_days(present, start, end, day_col)
     days = [r[0] for r in todo.collect()]
     if not days:
@@ -156,6 +160,9 @@ def backfill(
         .partitionBy(day_col)
         .parquet(target)
     )
+    known = present.collect() if not _exists(spark, finished) else []
+    done = [(d,) for d in [*days, *(r[0] for r in known)]]
+    spark.createDataFrame(done, present.schema).coalesce(1).write.mode("append").parquet(finished)
     return days
 
 

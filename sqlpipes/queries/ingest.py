@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sqlpipes.operators.conform import conform
 from sqlpipes.session import prepare
 from sqlpipes.sources import topic
-from sqlpipes.sources.files import write_batch
+from sqlpipes.sources.files import BATCH_COL, read_batches, write_batch
 from sqlpipes.streaming import runner
 
 REQUIRED = ["event_id", "account_id", "kind", "event_time"]
@@ -40,12 +41,18 @@ def ingest_batch(parse, columns: list[str], table: str, quarantine: str):
         spark = batch.sparkSession
         parsed = parse(batch).cache()
         try:
-            write_batch(parsed.where(~F.col("decodable")).select(*QUARANTINE_COLUMNS), batch_id, quarantine)
+            bad = parsed.where(~F.col("decodable")).select(*QUARANTINE_COLUMNS).distinct()
+            if _table_exists(spark, quarantine):
+                earlier = read_batches(spark, quarantine, StructType(bad.schema.fields[:])).where(F.col(BATCH_COL) != batch_id)
+                bad = bad.join(earlier.select(*QUARANTINE_COLUMNS), QUARANTINE_COLUMNS, "left_anti")
+            write_batch(bad, batch_id, quarantine)
             good = conform(parsed.where("decodable"), columns + topic.ARRIVAL_ORDER, REQUIRED)
             first = topic.earliest_per_key(good, "event_id").drop(*topic.ARRIVAL_ORDER)
             rows = first.withColumn("event_date", F.to_date("event_time"))
             if _table_exists(spark, table):
-                existing = spark.read.parquet(table).select("event_date", "event_id")
+                # As literals, the days of the batch prune the table to their partitions.
+                days = [r[0] for r in rows.select("event_date").distinct().collect()]
+                existing = spark.read.schema(rows.schema).parquet(table).where(F.col("event_date").isin(days)).select("event_date", "event_id")
                 rows = rows.join(existing, ["event_date", "event_id"], "left_anti")
             rows.write.mode("append").partitionBy("event_date").parquet(table)
         finally:
@@ -54,13 +61,14 @@ def ingest_batch(parse, columns: list[str], table: str, quarantine: str):
     return write
 
 
-def run_ingest(spark: SparkSession, data_dir: str, name: str, topic_name: str, parse, columns: list[str]) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, data_dir: str, name: str, topic_name: str, parse, columns: list[str],
+    run: runner.Run | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Ingest all messages that a new run, or the earlier ``run`` it resumes, has not seen."""
     prepare(spark)
-    run = runner.new_run(spark, name)
-    msgs = topic.message_stream(spark, data_dir).where(F.col("topic") == topic_name)
-    # Whole-record redeliveries share their coordinates and arrival time;
-    # dropping them on the stream keeps quarantine rows once per record.
-    msgs = msgs.withWatermark("msg_ts", "1 hour").dropDuplicatesWithinWatermark(QUARANTINE_COLUMNS)
+    run = run or runner.new_run(spark, name)
+    msgs = topic.message_stream(spark, data_dir, max_files_per_trigger).where(F.col("topic") == topic_name)
     w = msgs.writeStream.foreachBatch(ingest_batch(parse, columns, run.output, run.sink("quarantine")))
     runner.run_available_now(w, run.checkpoint)
     return spark.read.parquet(run.output).select(*columns, "event_date")

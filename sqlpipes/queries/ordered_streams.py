@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sqlpipes.sources import topic
 from sqlpipes.streaming import runner
 from sqlpipes.streaming.ordered import ordered_scan
 from sqlpipes.streaming.runner import live
@@ -21,18 +20,11 @@ from sqlpipes.streaming.runner import live
 HOUR_US = 3_600_000_000
 
 
-def _run_ordered(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    run = runner.new_run(spark, name)
-    ev = runner.stream_events(runner.topic_stream(spark, data_dir, run))
-    out = build(live(ev))
+def _run_ordered(spark: SparkSession, data_dir: str, name: str, build, run: runner.Run | None = None) -> DataFrame:
+    def stream(on: runner.Run) -> DataFrame:
+        return build(live(runner.stream_events(runner.topic_stream(spark, data_dir, on))))
 
-    def start():
-        w = out.writeStream.format("parquet").option("path", run.output).outputMode("append")
-        return runner.run_available_now(w, run.checkpoint)
-
-    start()
-    runner.finish(spark, run, topic.message_schema(spark, data_dir), start)
-    return spark.read.schema(out.schema).parquet(run.output)
+    return runner.bounded_result(spark, data_dir, name, stream, run)
 
 
 def _ts(us: int) -> dt.datetime:
@@ -59,7 +51,9 @@ RETENTION_OUTPUT = T.StructType(
 )
 
 
-def running_totals_retention(spark: SparkSession, data_dir: str, retention_hours: int | None = 1) -> DataFrame:
+def running_totals_retention(
+    spark: SparkSession, data_dir: str, retention_hours: int | None = 1, run: runner.Run | None = None
+) -> DataFrame:
     """Running pay totals per account, forgotten after ``retention_hours`` idle hours.
 
     A pay more than the retention after the account's previous pay starts a
@@ -91,7 +85,7 @@ def running_totals_retention(spark: SparkSession, data_dir: str, retention_hours
             idle_ms=gap_us // 1000 if gap_us is not None else None,
         )
 
-    return _run_ordered(spark, data_dir, "running_totals_retention", build)
+    return _run_ordered(spark, data_dir, "running_totals_retention", build, run)
 
 
 OVER_OUTPUT = T.StructType(

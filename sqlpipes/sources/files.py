@@ -13,10 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlpipes.operators.topn import dedup_keep
+from sqlpipes.session import run_folder
 
 BATCH_COL = "_batch"
 
 
+def staged(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Whatever decided them, such as the bounds of a range partitioning that Spark samples anew for each use, is then
+    decided once for all later uses.
+    """
+    path = f"{run_folder(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder, on whatever file system it lies, to a path that doesn't exist yet."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)
+
+
 def file_sink(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> None:
     """Write ``df`` as Parquet; with ``mode='overwrite'`` only the partitions written are replaced."""
     w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -4,11 +4,11 @@ A job reads the message table as a stream and runs with the
 ``availableNow`` trigger: every file present at start is processed, in
 micro-batches, and the query stops. Windows and sessions in append mode are
 emitted once the event-time watermark passes them, so at the end of a
-bounded replay the newest ones are still open. ``finish`` closes them the
-way an end of input does in a dataflow engine: a control record on a side
-channel of the stream carries an event time beyond every window, advances
-the watermark, and is dropped before any aggregate sees it. The next run of
-the same checkpoint then emits every remaining window exactly once.
+bounded replay the newest ones are still open. ``bounded_result`` closes them on a
+copy of the checkpoint: a control record on a side channel of the stream
+carries an event time beyond every window, advances the watermark, and is
+dropped before any aggregate sees it. The job's own checkpoint stays as it
+was and can be resumed when more input arrives.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sqlpipes.session import prepare, run_folder
 from sqlpipes.sources import topic
+from sqlpipes.sources.files import copy_folder, write_batch
 
 END_TOPIC = "__end_of_input__"
 END_TIME = dt.datetime(3000, 1, 1, tzinfo=dt.timezone.utc)
-DEFAULT_TIMEOUT_S = 3600
 
 
 @dataclass
@@ -56,10 +56,10 @@ def new_run(spark: SparkSession, name: str) -> Run:
     return Run(run_folder(spark, name))
 
 
-def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to end; raise its error or a timeout."""
+def await_query(query: StreamingQuery, timeout_s: int | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to end, without limit unless ``timeout_s`` is given; raise its error."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     err = query.exception()
@@ -68,7 +68,7 @@ def await_query(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> St
     return query
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
     """Start ``writer`` on ``checkpoint`` with the availableNow trigger and wait."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     return await_query(q, timeout_s)
@@ -108,14 +108,7 @@ def is_end(col_topic: Column | None = None) -> Column:
     return (col_topic if col_topic is not None else F.col("topic")) == END_TOPIC
 
 
-def stream_events(msgs: DataFrame, delay: str = "3 days", dedup: bool = True) -> DataFrame:
-    """Usable JSON-topic events of a message stream, with an event-time watermark.
-
-    Keeps the end-of-input record (flagged ``_end``) through the watermark so
-    it can advance it; callers drop it with ``live``. Copies of an event
-    (same ``event_id``) carry the same payload, so the first copy kept by
-    the watermark-bounded deduplication has the earliest copy's fields.
-    """
+def _usable_events(msgs: DataFrame) -> DataFrame:
     parsed = topic.parse_json_payload(msgs.where((F.col("topic") == topic.JSON_TOPIC) | is_end()))
     ok = (
         F.col("decodable")
@@ -124,8 +117,29 @@ def stream_events(msgs: DataFrame, delay: str = "3 days", dedup: bool = True) ->
         & F.col("kind").isNotNull()
         & F.col("event_time").isNotNull()
     )
-    ev = parsed.where(ok).withColumn("_end", is_end()).drop("msg_value", "msg_key", "decodable")
-    ev = ev.withWatermark("event_time", delay)
+    return parsed.where(ok).withColumn("_end", is_end()).drop("msg_value", "msg_key", "decodable")
+
+
+def all_events(msgs: DataFrame) -> DataFrame:
+    """Usable JSON-topic events of a message stream, each once, however late it arrives.
+
+    For jobs without event-time windows. There is no watermark, because one would drop rows behind it, and a backlog
+    read partition by partition is days behind. The ids seen stay in the state store, one small entry per event.
+    """
+    ev = _usable_events(msgs).dropDuplicates(["event_id"])
+    return ev.where(~F.col("_end")).drop("_end")
+
+
+def stream_events(msgs: DataFrame, delay: str = "3 days", dedup: bool = True) -> DataFrame:
+    """Usable JSON-topic events of a message stream, with an event-time watermark; for windowed jobs.
+
+    Events behind the watermark are dropped, as their windows are closed.
+    Keeps the end-of-input record (flagged ``_end``) through the watermark so
+    it can advance it; callers drop it with ``live``. Copies of an event
+    (same ``event_id``) carry the same payload, so the first copy kept by
+    the watermark-bounded deduplication has the earliest copy's fields.
+    """
+    ev = _usable_events(msgs).withWatermark("event_time", delay)
     if dedup:
         ev = ev.dropDuplicatesWithinWatermark(["event_id"])
     return ev
@@ -141,13 +155,27 @@ def live(ev: DataFrame, ts: str = "event_time") -> DataFrame:
     return ev.where(~(F.col("_end") & (F.col(ts) >= F.lit(END_TIME)))).drop("_end")
 
 
-def finish(spark: SparkSession, run: Run, schema, start_query) -> None:
-    """Close every open window: send the end marker and run the query again.
+def bounded_result(
+    spark: SparkSession, data_dir: str, name: str, build, run: Run | None = None, timeout_s: int | None = None
+) -> DataFrame:
+    """Run an append-mode job to the end of its input and return all results, those of open windows included.
 
-    ``start_query()`` must start the same query on the same checkpoint.
+    ``build(run)`` makes the streaming result from sources that belong to ``run``. Given an earlier ``run``, the job
+    resumes from its checkpoint. The end marker goes through a copy of the checkpoint with an output of its own, so the
+    job itself never sees it and can go on when more input arrives.
     """
-    write_end_marker(spark, run, schema)
-    start_query()
+    run = run or new_run(spark, name)
+
+    out = build(run)
+    run_available_now(out.writeStream.format("parquet").option("path", run.output), run.checkpoint, timeout_s)
+    closed = spark.read.schema(out.schema).parquet(run.output)
+    closing = new_run(spark, f"{name}-end")
+    copy_folder(spark, run.checkpoint, closing.checkpoint)
+    write_end_marker(spark, closing, _message_schema(spark, data_dir))
+    # A file sink insists on an output that knows every batch since the first, which the copy's new one doesn't.
+    writer = build(closing).writeStream.foreachBatch(lambda rows, batch: write_batch(rows, batch, closing.output))
+    run_available_now(writer, closing.checkpoint, timeout_s)
+    return closed.unionByName(spark.read.schema(out.schema).parquet(closing.output).select(*out.columns))
 
 
 def windowed_to_parquet(
@@ -156,24 +184,16 @@ def windowed_to_parquet(
     name: str,
     build,
     delay: str = "3 days",
-    timeout_s: int = DEFAULT_TIMEOUT_S,
+    timeout_s: int | None = None,
     max_files_per_trigger: int | None = None,
+    run: Run | None = None,
 ) -> DataFrame:
-    """Run an append-mode windowed job over the topic and read back its output.
+    """Run an append-mode windowed job over the topic, or resume it on ``run``, and read back its output.
 
-    ``build(events)`` maps the watermarked, deduplicated event stream to the
-    windowed result. The job runs to the end of the replay, then is finished
-    so that every window is emitted once, and the Parquet sink is read back.
+    ``build(events)`` maps the watermarked, deduplicated event stream to the windowed result.
     """
-    run = new_run(spark, name)
-    msgs = topic_stream(spark, data_dir, run, max_files_per_trigger)
-    ev = stream_events(msgs, delay)
-    out = build(ev)
-
-    def start():
-        w = out.writeStream.format("parquet").option("path", run.output).outputMode("append")
-        return run_available_now(w, run.checkpoint, timeout_s)
-
-    start()
-    finish(spark, run, _message_schema(spark, data_dir), start)
-    return spark.read.schema(out.schema).parquet(run.output)
+
+    def stream(on: Run) -> DataFrame:
+        return build(stream_events(topic_stream(spark, data_dir, on, max_files_per_trigger), delay))
+
+    return bounded_result(spark, data_dir, name, stream, run, timeout_s)
