@@ -158,3 +158,17 @@ FROM latest
 CHECKPOINT_STORAGE_REPORT_SQL = _VERSIONS_SQL + "SELECT * FROM report"
 
 ORPHAN_CHECKPOINT_DIRS_SQL = _VERSIONS_SQL + "SELECT job_dir, files, bytes FROM report WHERE state = 'orphan'"
+
+
+CHECKPOINT_GROWTH_DAILY_SQL = """
+SELECT job_dir, CAST(modified_at AS DATE) AS added_date, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM state_files GROUP BY 1, 2
+"""
+
+
+def checkpoint_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes added to each state folder per UTC day."""
+    prepare(spark)
+    return read_table(spark, data_dir, "state_files").groupBy("job_dir", F.to_date("modified_at").alias("added_date")).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")
+    )

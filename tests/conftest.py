@@ -23,6 +23,7 @@ TABLES = [
     "state_files",
     "state_refs",
     "batch_runs",
+    "gate_readings",
 ]
 
 
