@@ -343,7 +343,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records of both topics arrive, per topic, arrival day and band."""
     prepare(spark)
     msgs = topic.messages(spark, data_dir).dropDuplicates(["topic", "kafka_partition", "msg_offset"])
-    js = topic.parse_json_payload(msgs.where(F.col("topic") == topic.JSON_TOPIC)).where("decodable")
+    js = topic.parse_json_payload(msgs.where(F.col("topic") == topic.JSON_TOPIC))
     js = js.select("topic", "msg_ts", "event_time")
     cs = msgs.where(F.col("topic") == topic.CSV_TOPIC).select(
         "topic", "msg_ts", topic.csv_sixth_field_time().alias("event_time")
@@ -406,8 +406,8 @@ WITH _raw AS (
          CAST(j->>'$.event_id' AS BIGINT) AS event_id,
          CAST(j->>'$.account_id' AS BIGINT) AS account_id,
          lower(trim(j->>'$.kind')) AS kind,
-         CAST(j->>'$.station_id' AS INTEGER) AS station_id,
-         CAST(j->>'$.amount_cents' AS BIGINT) AS amount_cents,
+         CASE WHEN json_type(j, '$.station_id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j->>'$.station_id' AS INTEGER) END AS station_id,
+         CASE WHEN json_type(j, '$.amount_cents') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(j->>'$.amount_cents' AS BIGINT) END AS amount_cents,
          TRY_CAST(j->>'$.event_time' AS TIMESTAMPTZ) AS event_time,
          j->>'$.device' AS device,
          j->'$.props' AS props
@@ -417,8 +417,6 @@ WITH _raw AS (
     AND json_type(j, '$.account_id') IN ('UBIGINT', 'BIGINT')
     AND json_type(j, '$.kind') = 'VARCHAR'
     AND json_type(j, '$.event_time') = 'VARCHAR'
-    AND coalesce(json_type(j, '$.station_id'), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
-    AND coalesce(json_type(j, '$.amount_cents'), 'NULL') IN ('UBIGINT', 'BIGINT', 'NULL')
 ), events AS (
   SELECT * FROM _typed
   WHERE event_time IS NOT NULL

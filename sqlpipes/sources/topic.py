@@ -24,13 +24,20 @@ JSON_TOPIC = "rides.events.v1"
 CSV_TOPIC = "rides.events.csv"
 TOPIC_TABLE = "topic_messages"
 
-# Declared payload schema of the JSON topic. ``props`` is kept as JSON text;
-# a value of the wrong type marks the whole message as corrupt.
-EVENT_JSON_SCHEMA = (
-    "event_id bigint, account_id bigint, kind string, station_id int, "
-    "amount_cents bigint, event_time string, device string, props string, "
-    "_corrupt_record string"
-)
+# Payload fields of the JSON topic and their types. They are read as variants, which keep the type each value was
+# written with: "5" is no number and 5 is no text. ``props`` is kept as JSON text.
+JSON_FIELDS = {
+    "event_id": "bigint",
+    "account_id": "bigint",
+    "kind": "string",
+    "station_id": "int",
+    "amount_cents": "bigint",
+    "event_time": "timestamp",
+    "device": "string",
+}
+EVENT_JSON_SCHEMA = ", ".join(f"{name} variant" for name in JSON_FIELDS) + ", props string, _corrupt_record string"
+# An ISO-8601 time begins with a calendar date; Spark's own parser also takes a bare year or time of day.
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Field order of one CSV line of the CSV topic.
@@ -102,52 +109,58 @@ def decode_once(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def _typed(field: Column, type_name: str) -> Column:
+    """A variant's value if it was written with the declared type, else NULL."""
+    written = F.schema_of_variant(field)
+    if type_name == "timestamp":
+        text = F.try_variant_get(field, "$", "string")
+        return F.when((written == "STRING") & text.rlike(_ISO_DATE), F.try_to_timestamp(text))
+    wanted = "STRING" if type_name == "string" else "BIGINT"
+    return F.when(written == wanted, F.try_variant_get(field, "$", type_name))
+
+
 def parse_json_payload(msgs: DataFrame) -> DataFrame:
     """Decode ``msg_value`` as an event JSON object.
 
-    Adds the typed payload fields plus ``decodable``: the value is a JSON
-    object whose fields have their declared types, ``event_time`` being
-    ISO-8601 text.
+    Adds the payload fields, NULL where absent or of another type than declared, and two flags: ``is_object``, the
+    value is UTF-8 text of a JSON object, and ``decodable``, all of its fields have their declared types too. Without
+    an object every field is NULL.
     """
-    payload = F.from_json(F.col("msg_value").cast("string"), EVENT_JSON_SCHEMA, _JSON_OPTIONS)
+    text = F.col("msg_value").cast("string")
+    payload = F.when(F.is_valid_utf8(text), F.from_json(text, EVENT_JSON_SCHEMA, _JSON_OPTIONS))
     j = decode_once(msgs, payload, "_j")
+    is_object = F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()
+    typed = {name: _typed(F.col(f"_j.{name}"), type_name) for name, type_name in JSON_FIELDS.items()}
+    props = F.col("_j.props")
+    decodable = is_object & (props.isNull() | props.startswith("{"))
+    for name, value in typed.items():
+        absent = F.coalesce(F.schema_of_variant(F.col(f"_j.{name}")), F.lit("VOID")) == "VOID"
+        decodable = decodable & (absent | value.isNotNull())
+    typed["kind"] = normalize_kind(typed["kind"])
     return j.select(
-        *[c for c in msgs.columns if c != "msg_value"],
-        "msg_value",
-        F.col("_j.event_id").alias("event_id"),
-        F.col("_j.account_id").alias("account_id"),
-        normalize_kind(F.col("_j.kind")).alias("kind"),
-        F.col("_j.station_id").alias("station_id"),
-        F.col("_j.amount_cents").alias("amount_cents"),
-        F.try_to_timestamp(F.col("_j.event_time")).alias("event_time"),
-        F.col("_j.device").alias("device"),
-        F.col("_j.props").alias("props"),
-        # Declared types hold, and event_time text, when present, is a timestamp.
-        (
-            F.col("msg_value").isNotNull()
-            & F.col("_j._corrupt_record").isNull()
-            & (F.col("_j.event_time").isNull() | F.try_to_timestamp(F.col("_j.event_time")).isNotNull())
-        ).alias("decodable"),
+        *msgs.columns,
+        *[F.when(is_object, value).alias(name) for name, value in typed.items()],
+        F.when(is_object & props.startswith("{"), props).alias("props"),
+        is_object.alias("is_object"),
+        decodable.alias("decodable"),
     )
 
 
-def valid_json_events(msgs: DataFrame) -> DataFrame:
-    """Messages of the JSON topic that carry a usable event.
-
-    A usable event has non-null integer ``event_id`` and ``account_id``, a
-    string ``kind`` and an ISO-8601 ``event_time``; all other messages are
-    skipped.
-    """
-    parsed = parse_json_payload(msgs.where(F.col("topic") == JSON_TOPIC))
-    return parsed.where(
-        F.col("decodable")
-        & F.col("event_id").isNotNull()
+def usable_event() -> Column:
+    """Whether a decoded JSON message carries an event: integer ids, a kind and a time; other fields may be amiss."""
+    return (
+        F.col("event_id").isNotNull()
         & F.col("account_id").isNotNull()
         & F.col("kind").isNotNull()
         & F.col("event_time").isNotNull()
     )
 
 
+def valid_json_events(msgs: DataFrame) -> DataFrame:
+    """Messages of the JSON topic that carry a usable event; all other messages are skipped."""
+    return parse_json_payload(msgs.where(F.col("topic") == JSON_TOPIC)).where(usable_event())
+
+
 def earliest_per_key(df: DataFrame, key: str | list[str], order: list[str] | None = None) -> DataFrame:
     """Keep, per key, the row that is first in ``order`` (arrival order by default).
 
@@ -242,6 +255,7 @@ __all__ = [
     "message_schema",
     "message_stream",
     "parse_json_payload",
+    "usable_event",
     "valid_json_events",
     "earliest_per_key",
     "events",

@@ -110,14 +110,9 @@ def is_end(col_topic: Column | None = None) -> Column:
 
 def _usable_events(msgs: DataFrame) -> DataFrame:
     parsed = topic.parse_json_payload(msgs.where((F.col("topic") == topic.JSON_TOPIC) | is_end()))
-    ok = (
-        F.col("decodable")
-        & F.col("event_id").isNotNull()
-        & F.col("account_id").isNotNull()
-        & F.col("kind").isNotNull()
-        & F.col("event_time").isNotNull()
+    return parsed.where(topic.usable_event()).withColumn("_end", is_end()).drop(
+        "msg_value", "msg_key", "is_object", "decodable"
     )
-    return parsed.where(ok).withColumn("_end", is_end()).drop("msg_value", "msg_key", "decodable")
 
 
 def all_events(msgs: DataFrame) -> DataFrame:
