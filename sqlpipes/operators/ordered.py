@@ -109,14 +109,17 @@ def running_max(
     value: str,
     segment: Column,
     out: str,
+    include_row: bool = True,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the key's rows up to this one.
 
     Inside a segment the maximum is a window; the maximum of the key's
-    earlier segments comes from a per-segment summary.
+    earlier segments comes from a per-segment summary. Without
+    ``include_row`` only the rows before this one count.
     """
     seg = df.withColumn("_seg", segment)
-    w = Window.partitionBy(key, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(key, "_seg").orderBy(*order)
+    w = w.rowsBetween(Window.unboundedPreceding, 0 if include_row else -1)
     seg = seg.withColumn("_in_seg", F.max(value).over(w))
     tops = seg.groupBy(key, "_seg").agg(F.max(value).alias("_seg_max"))
     ws = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ the first unfinished step. The run log of such jobs is analysed by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +32,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_steps(
-    spark: SparkSession, steps: list[Step], run_date: str, out_root: str, views: dict[str, DataFrame] | None = None
+    spark: SparkSession,
+    steps: list[Step],
+    run_date: str,
+    out_root: str,
+    views: dict[str, DataFrame] | None = None,
+    before_step: Callable[[str, str], None] | None = None,
 ) -> list[str]:
     """Run ``steps`` in order for ``run_date``, skipping those already finished.
 
     Each step writes ``<out_root>/<target>/run_date=<run_date>`` and is
     finished when that folder holds Spark's ``_SUCCESS`` marker. Earlier
     targets are visible to later steps as views named after the target.
-    ``:run_date`` is bound as a parameter. Returns the targets written.
+    ``:run_date`` is bound as a parameter. ``before_step(run_date, target)``
+    is called before each step that runs. Returns the targets written.
     """
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
@@ -46,9 +53,15 @@ def run_steps(
     for step in steps:
         path = f"{out_root.rstrip('/')}/{step.target}/run_date={run_date}"
         if not _exists(spark, f"{path}/_SUCCESS"):
-            spark.sql(step.sql, args={"run_date": dt.date.fromisoformat(run_date)}).write.mode("overwrite").parquet(path)
+            if before_step:
+                before_step(run_date, step.target)
+            rows = spark.sql(step.sql, args={"run_date": dt.date.fromisoformat(run_date)})
+            rows.write.mode("overwrite").parquet(path)
             written.append(step.target)
-        spark.read.parquet(path).createOrReplaceTempView(step.target)
+            done = spark.read.schema(rows.schema).parquet(path)
+        else:
+            done = spark.read.parquet(path)
+        done.createOrReplaceTempView(step.target)
     return written
 
 

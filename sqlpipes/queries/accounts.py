@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +142,40 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.apply_changes(snap, changes, "account_id", "change_seq", ACCOUNT_COLUMNS)
 
 
+# The day the accounts snapshot was taken; every change in the feed is later in sequence.
+SNAPSHOT_AT = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def account_history(spark: SparkSession, data_dir: str, snapshot_at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
+    """Every version of every account with the interval in which it held.
+
+    A version ends at the earliest commit time among the account's later changes, so a change that committed out of
+    order also ends the versions it overtook; versions that never held are left out. Later changes come first in the
+    scan, in segments of sequence numbers, so an account with very many changes is not one task.
+    """
+    fields = ACCOUNT_COLUMNS[1:]
+    snap = _accounts(spark, data_dir).select(
+        "account_id", F.lit(snapshot_at).alias("valid_from"), F.lit(None).cast("bigint").alias("change_seq"),
+        F.lit("r").alias("op"), *fields,
+    )
+    ch = changelog.keyed_changes(read_table(spark, data_dir, "account_changes"), "account_id", "change_seq")
+    ch = ch.select(
+        F.col("_key").alias("account_id"), F.col("source_ts").alias("valid_from"), "change_seq", "op",
+        *[F.col(f"after.{c}").alias(c) for c in fields],
+    )
+    rows = ch.unionByName(snap).select(
+        "*", F.coalesce(-F.col("change_seq"), F.lit(2**63 - 1)).alias("_back"),
+        (-F.unix_micros("valid_from")).alias("_early"),
+    )
+    scan = running_max(
+        rows, "account_id", ["_back"], "_early", F.floor(F.col("_back") / 1_000_000), "_next", include_row=False
+    )
+    held = scan.withColumn("valid_to", F.timestamp_micros(-F.col("_next"))).where(
+        F.col("op").isin(*changelog.UPSERT_OPS) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    )
+    return held.select("account_id", "valid_from", "valid_to", "change_seq", *fields)
+
+
 def pays_with_tier_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its account's tier as it stood at payment time.
 
@@ -240,6 +276,26 @@ FROM accounts s FULL OUTER JOIN last l ON s.account_id = l.k
 WHERE l.k IS NULL OR l.op IN ('c', 'u', 'r')
 """
 
+ACCOUNT_HISTORY_SQL = """
+WITH ch AS (
+  SELECT DISTINCT ON (change_seq) * FROM account_changes ORDER BY change_seq
+), v AS (
+  SELECT CASE WHEN op = 'd' THEN before.account_id ELSE after.account_id END AS account_id, source_ts AS valid_from,
+         change_seq, op, after.display_name AS display_name, after.tier AS tier, after.home_station AS home_station,
+         after.email AS email, after.balance_cents AS balance_cents
+  FROM ch
+  UNION ALL
+  SELECT account_id, TIMESTAMPTZ '2025-06-01 00:00:00+00', NULL, 'r', display_name, tier, home_station, email,
+         balance_cents
+  FROM accounts
+), spans AS (
+  SELECT *, min(valid_from) OVER (PARTITION BY account_id ORDER BY change_seq NULLS FIRST
+                                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+  FROM v WHERE account_id IS NOT NULL
+)
+SELECT * EXCLUDE (op) FROM spans WHERE op IN ('c', 'u', 'r') AND (valid_to IS NULL OR valid_to > valid_from)
+"""
+
 PAYS_WITH_TIER_AT_TIME_SQL = """
 WITH _raw AS (
   SELECT kafka_partition, msg_offset, msg_ts, try(json(try(decode(msg_value)))) AS j

@@ -144,12 +144,12 @@ def sessionize(ev: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     return number_sessions(ev, "account_id", EVENT_ORDER, "event_time", gap_s * 1_000_000, segment())
 
 
-def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily booking funnel over account sessions (gap over 30 minutes)."""
+def _session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account session: its date and the booking steps it holds."""
     ev = _events(spark, data_dir).select("event_id", "account_id", "kind", "event_time")
     s = sessionize(ev)
     ordk = F.struct(*EVENT_ORDER)
-    per_session = s.groupBy("account_id", "session_no").agg(
+    steps = s.groupBy("account_id", "session_no").agg(
         F.min("event_time").alias("start"),
         F.max(F.col("kind") == "search").alias("searched"),
         F.max(F.col("kind") == "book").alias("booked"),
@@ -157,15 +157,31 @@ def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.when(F.col("kind") == "search", ordk)).alias("first_search"),
         F.max(F.when(F.col("kind") == "pay", ordk)).alias("last_pay"),
     )
-    return per_session.groupBy(F.to_date("start").alias("session_date")).agg(
+    return steps.withColumn("session_date", F.to_date("start"))
+
+
+def _funnel_counts(sessions: DataFrame, keys: list[str], search_to_pay: Column) -> DataFrame:
+    return sessions.groupBy(*keys).agg(
         F.count("*").alias("sessions"),
         _count_true(F.col("searched")).alias("searched"),
         _count_true(F.col("booked")).alias("booked"),
         _count_true(F.col("paid")).alias("paid"),
-        _count_true(F.col("last_pay") > F.col("first_search")).alias("search_to_pay"),
+        _count_true(search_to_pay).alias("search_to_pay"),
     )
 
 
+def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily booking funnel over account sessions (gap over 30 minutes)."""
+    paid_later = F.col("last_pay") > F.col("first_search")
+    return _funnel_counts(_session_funnel(spark, data_dir), ["session_date"], paid_later)
+
+
+def session_funnel_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily booking funnel of every account; a pay counts after a search only at a later time, not by event id."""
+    paid_later = F.col("last_pay.event_time") > F.col("first_search.event_time")
+    return _funnel_counts(_session_funnel(spark, data_dir), ["account_id", "session_date"], paid_later)
+
+
 def _count_true(c: Column) -> Column:
     return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
 
@@ -464,7 +480,7 @@ FROM events
 WINDOW w AS (PARTITION BY account_id ORDER BY event_time, event_id)
 """
 
-SESSION_FUNNEL_DAILY_SQL = EVENTS_SQL + """
+SESSIONS_SQL = EVENTS_SQL + """
 , g AS (
   SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                    OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000 THEN 1 ELSE 0 END AS new_s
@@ -478,12 +494,22 @@ SESSION_FUNNEL_DAILY_SQL = EVENTS_SQL + """
          max(CASE WHEN kind = 'pay' THEN (event_time, event_id) END) AS lp
   FROM s GROUP BY 1, 2
 )
+"""
+
+SESSION_FUNNEL_DAILY_SQL = SESSIONS_SQL + """
 SELECT CAST(st AS DATE) AS session_date, count(*) AS sessions,
        count(*) FILTER (WHERE searched) AS searched, count(*) FILTER (WHERE booked) AS booked,
        count(*) FILTER (WHERE paid) AS paid, count(*) FILTER (WHERE lp > fs) AS search_to_pay
 FROM per GROUP BY 1
 """
 
+SESSION_FUNNEL_PER_ACCOUNT_SQL = SESSIONS_SQL + """
+SELECT account_id, CAST(st AS DATE) AS session_date, count(*) AS sessions,
+       count(*) FILTER (WHERE searched) AS searched, count(*) FILTER (WHERE booked) AS booked,
+       count(*) FILTER (WHERE paid) AS paid, count(*) FILTER (WHERE lp[1] > fs[1]) AS search_to_pay
+FROM per GROUP BY 1, 2
+"""
+
 WIN_STATION_ROLLING_SQL = EVENTS_SQL + """
 , d AS (
   SELECT station_id, CAST(event_time AS DATE) AS event_date, count(*) AS taps

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +86,69 @@ SUMMARY_TARGETS = [
 ]
 
 
+# What a summary is asked of without knowing that every table exists.
+PROBED_TARGETS = [
+    ("accounts", "created_at"),
+    ("accounts_archive", "created_at"),
+    ("batch_runs", "started_at"),
+    ("batch_run", "started_at"),
+]
+
+
+def template_unknown_table(
+    spark: SparkSession, data_dir: str, targets: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """The summary template applied table by table; one that doesn't exist is recorded as a failure, not as empty."""
+    prepare(spark)
+    parts = []
+    for name, ts in targets or PROBED_TARGETS:
+        try:
+            app = {"source": name, "ts": ts, "table": f"summary_src_{name}"}
+            row = apply_to_tables(spark, SUMMARY_TEMPLATE, [app], {app["table"]: read_table(spark, data_dir, name)})
+            parts.append(row.select("source", F.lit(True).alias("applied"), "row_count", "first_ts", "last_ts"))
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            parts.append(spark.createDataFrame(
+                [(name, False, None, None, None)],
+                "source string, applied boolean, row_count bigint, first_ts timestamp, last_ts timestamp",
+            ))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stream_restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resuming each streaming job would do now: the saved state it loads, or why it cannot load any."""
+    jobs_ = _jobs(spark, data_dir).where(F.col("job_kind") == "STREAM")
+    version = F.regexp_extract("path", r"^chk-([1-9][0-9]*)/_metadata\z", 1)
+    latest = (
+        read_table(spark, data_dir, "state_files")
+        .select("job_dir", version.try_cast("decimal(38,0)").alias("_version"))
+        .where(F.col("_version").isNotNull())
+        .groupBy(F.col("job_dir").alias("checkpoint_job_id"))
+        .agg(F.max("_version").alias("_version"))
+    )
+    j = jobs_.join(latest, "checkpoint_job_id", "left")
+
+    def filled(name: str):
+        return F.coalesce(F.col(name) != "", F.lit(False))
+
+    method = F.coalesce("resume_method", F.lit(""))
+    depends = F.coalesce(F.lower(F.try_element_at("job_args", F.lit("dependent_job"))) == "true", F.lit(False))
+    action = (
+        F.when(~F.col("job_status").isin("SUSPEND", "FAILED"), "refused")
+        .when((method == "SAVEPOINT") & filled("savepoint"), "savepoint")
+        .when(method == "SAVEPOINT", "empty_state")
+        .when(method != "CHECKPOINT", "error")
+        .when(filled("checkpoint_job_id") & F.col("_version").isNotNull(), "checkpoint")
+        .when(filled("checkpoint_job_id"), "error")
+        .when(depends, "stored")
+        .otherwise("empty_state")
+    )
+    checkpoint = F.concat("checkpoint_job_id", F.lit("/chk-"), F.col("_version").cast("string"))
+    path = F.when(F.col("action") == "savepoint", F.col("savepoint")).when(F.col("action") == "checkpoint", checkpoint)
+    return j.withColumn("action", action).select("job_name", "action", path.alias("state_path"))
+
+
 def template_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary template applied to four tables, one row per application."""
     prepare(spark)
@@ -106,6 +172,33 @@ def daily_batch_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.resume_points(_runs(spark, data_dir))
 
 
+TEMPLATE_UNKNOWN_TABLE_SQL = """
+SELECT 'accounts' AS source, true AS applied, count(*) AS row_count, min(created_at) AS first_ts,
+       max(created_at) AS last_ts FROM accounts
+UNION ALL SELECT 'batch_runs', true, count(*), min(started_at), max(started_at) FROM batch_runs
+UNION ALL SELECT 'accounts_archive', false, NULL, NULL, NULL
+UNION ALL SELECT 'batch_run', false, NULL, NULL, NULL
+"""
+
+STREAM_RESTART_PLAN_SQL = """
+WITH latest AS (
+  SELECT job_dir, max(CAST(regexp_extract(path, '^chk-([1-9][0-9]*)/_metadata$', 1) AS HUGEINT)) AS n
+  FROM state_files WHERE regexp_matches(path, '^chk-[1-9][0-9]*/_metadata$') GROUP BY 1
+), plan AS (
+  SELECT j.*, l.n, CASE
+    WHEN job_status NOT IN ('SUSPEND', 'FAILED') THEN 'refused'
+    WHEN resume_method = 'SAVEPOINT' THEN CASE WHEN coalesce(savepoint, '') = '' THEN 'empty_state' ELSE 'savepoint' END
+    WHEN resume_method IS DISTINCT FROM 'CHECKPOINT' THEN 'error'
+    WHEN coalesce(checkpoint_job_id, '') <> '' THEN CASE WHEN l.n IS NULL THEN 'error' ELSE 'checkpoint' END
+    WHEN lower(job_args['dependent_job']) = 'true' THEN 'stored'
+    ELSE 'empty_state' END AS action
+  FROM stream_jobs j LEFT JOIN latest l ON l.job_dir = j.checkpoint_job_id WHERE job_kind = 'STREAM'
+)
+SELECT job_name, action, CASE action WHEN 'savepoint' THEN savepoint
+                                     WHEN 'checkpoint' THEN checkpoint_job_id || '/chk-' || n END AS state_path
+FROM plan
+"""
+
 JOB_ARGS_CHECK_SQL = """
 WITH j AS (
   SELECT job_name, job_kind, job_args,

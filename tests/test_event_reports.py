@@ -14,6 +14,7 @@ CASES = [
     (q.agg_collect_kinds, q.AGG_COLLECT_KINDS_SQL),
     (q.win_event_gaps, q.WIN_EVENT_GAPS_SQL),
     (q.session_funnel_daily, q.SESSION_FUNNEL_DAILY_SQL),
+    (q.session_funnel_per_account, q.SESSION_FUNNEL_PER_ACCOUNT_SQL),
     (q.win_station_rolling, q.WIN_STATION_ROLLING_SQL),
     (q.top_n_stations_per_zone, q.TOP_N_STATIONS_PER_ZONE_SQL),
     (q.join_semi_anti_accounts, q.JOIN_SEMI_ANTI_ACCOUNTS_SQL),

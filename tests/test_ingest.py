@@ -39,6 +39,11 @@ def _messages(folder, topic_name):
 
 
 def csv_events(folder):
+    return _earliest(csv_rows(folder))
+
+
+def csv_rows(folder):
+    """Every decodable line with its arrival key."""
     out = []
     for m in _messages(folder, "rides.events.csv"):
         if m["msg_value"] is None:
@@ -66,7 +71,7 @@ def csv_events(folder):
             continue
         key = (m["msg_ts"], m["kafka_partition"], m["msg_offset"])
         out.append((key, (eid, acc, kind, st, amt, et, vals[6], et.date())))
-    return _earliest(out)
+    return out
 
 
 def test_ingest_csv_matches_python(spark, sf_dir):
