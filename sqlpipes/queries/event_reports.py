@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sqlpipes.functions import udfs
 from sqlpipes.functions.days import day_slice
-from sqlpipes.operators.joins import asof_join, interval_join
+from sqlpipes.operators.joins import asof_join, interval_count
 from sqlpipes.operators.ordered import number_sessions, with_neighbours
 from sqlpipes.operators.sizing import small_side
 from sqlpipes.operators.topn import top_n
@@ -263,11 +263,8 @@ def join_interval_search_before_book(spark: SparkSession, data_dir: str) -> Data
     """For each booking, the searches of its account in the hour up to it."""
     ev = _events(spark, data_dir).select("event_id", "account_id", "kind", "event_time")
     books = ev.where(F.col("kind") == "book").select("event_id", "account_id", "event_time")
-    searches = ev.where(F.col("kind") == "search").select(
-        F.col("account_id"), F.col("event_time").alias("search_time")
-    )
-    j = interval_join(books, searches, "account_id", "event_time", "search_time", -3600, 0, "left")
-    return j.groupBy("event_id", "account_id").agg(F.count("search_time").alias("searches"))
+    searches = ev.where(F.col("kind") == "search").select("account_id", "event_time")
+    return interval_count(books, searches, "account_id", "event_id", "event_time", "event_time", -3600, 0, "searches")
 
 
 def join_asof_tap_fare(spark: SparkSession, data_dir: str) -> DataFrame:

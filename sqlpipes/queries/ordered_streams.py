@@ -110,9 +110,16 @@ def stream_over_pays(spark: SparkSession, data_dir: str) -> DataFrame:
         recent = c["recent"] + [[r["event_time"], r["amount_cents"]] for r in rows]
         out = []
         last2 = list(c["last2"])
+        # The hour's pays are recent[first:end]; both ends only move forward.
+        first = end = s = 0
         for r in rows:
             t = r["event_time"]
-            s = sum(a for ts, a in recent if t - HOUR_US <= ts <= t and a is not None)
+            while end < len(recent) and recent[end][0] <= t:
+                s += recent[end][1] or 0
+                end += 1
+            while recent[first][0] < t - HOUR_US:
+                s -= recent[first][1] or 0
+                first += 1
             vals = [a for a in last2 + [r["amount_cents"]] if a is not None]
             out.append(
                 {"event_id": r["event_id"], "account_id": r["account_id"], "sum_1h": s,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sqlpipes.operators.joins import asof_join
+from sqlpipes.operators.joins import asof_join, interval_count, interval_join
 from sqlpipes.operators.ordered import number_sessions, ranks_within, running_max, running_sum
 from sqlpipes.sources import topic
 from sqlpipes.sources.tables import read_table
@@ -93,6 +93,31 @@ def test_asof_join_buckets_equal_broadcast(spark, sf_dir):
     assert_same_rows([tuple(r) for r in large.collect()], [tuple(r) for r in small.collect()])
 
 
+def test_asof_join_without_versions_or_keys(spark):
+    facts = spark.createDataFrame([(1, 7, 10), (2, None, 10), (3, 7, None), (4, 8, 5)], "id int, k int, t int")
+    versions = spark.createDataFrame([(7, 10, "b"), (7, 2, "a"), (8, 6, "c"), (None, 1, "d")], "k int, since int, v string")
+    facts = facts.withColumn("t", F.timestamp_seconds(F.col("t") * 1000))
+    versions = versions.withColumn("since", F.timestamp_seconds(F.col("since") * 1000))
+    for most in (1_000_000, 0):
+        for known, want in ((versions, {1: "b", 2: None, 3: None, 4: None}), (versions.limit(0), dict.fromkeys([1, 2, 3, 4]))):
+            got = asof_join(facts, known, "k", "t", "since", max_broadcast_rows=most)
+            assert {r["id"]: r["v"] for r in got.collect()} == want
+
+
+def test_interval_count_equals_interval_join(spark):
+    # Made-up times of two keys, with ties at both ends of the interval.
+    rnd = random.Random(5)
+    left = [(i, rnd.choice([1, 1, 2, 3, None]), rnd.randint(0, 40) * 900) for i in range(200)]
+    right = [(rnd.choice([1, 1, 2]), rnd.randint(0, 40) * 900) for _ in range(300)]
+    a = spark.createDataFrame(left, "id int, k int, t bigint").withColumn("t", F.timestamp_seconds("t"))
+    b = spark.createDataFrame(right, "k int, u bigint").withColumn("u", F.timestamp_seconds("u"))
+    want = [(i, k, sum(k == k2 and t - 3600 <= u <= t + 900 for k2, u in right)) for i, k, t in left]
+    got = interval_count(a, b, "k", "id", "t", "u", -3600, 900, "n")
+    assert_same_rows([tuple(r) for r in got.select("id", "k", "n").collect()], want)
+    pairs = interval_join(a, b, "k", "t", "u", -3600, 900, "left").groupBy("id", "k").agg(F.count("u").alias("n"))
+    assert_same_rows([tuple(r) for r in pairs.collect()], want)
+
+
 def test_running_sum_equals_plain_window(spark):
     # Made-up amounts of three keys, one key holding most rows.
     rnd = random.Random(8)
