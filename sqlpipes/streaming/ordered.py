@@ -2,16 +2,16 @@
 
 Rows reach a stateful function in no particular order. ``ordered_scan``
 keeps each key's rows in state until the event-time watermark has passed
-them, then releases them in (time, tie-breaker) order to a step function
-that carries its own small state from row to row. Rows behind the
-watermark on arrival are late and dropped, so rows are always released in
-order and the result does not depend on micro-batch boundaries.
-
-The state of a key is its pending rows plus the step's carry, kept as JSON
-text in ``applyInPandasWithState``; an event-time timer fires when the
-watermark passes the oldest pending row. With ``idle_ms`` the carry is
-dropped once the watermark is that far past the key's last row. A key's
-rows are processed by one task in order, which is what the sequential
+their span of six hours, then releases them in (time, tie-breaker) order to a
+step function that carries its own small state from row to row. Rows of a span
+already released are late and dropped, so rows are always released in order
+and the result does not depend on micro-batch boundaries.
+
+Each span of a key is a state entry of its own: a micro-batch reads and
+writes only the spans it has rows for, however much a busy key has pending.
+A timer releases a span once the watermark has passed it. With ``idle_ms``
+the carry is dropped once the watermark is that far past the key's last row.
+A key's rows are processed by one task in order, which is what the sequential
 semantics of these operators require.
 """
 
@@ -23,15 +23,74 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+# Width of one state entry. Narrower ones make less to rewrite for a busy key, and more entries for all others.
+SPAN_MS = 6 * 3_600_000
+
+Step = Callable[[dict | None, list[dict]], tuple[dict | None, list[dict]]]
+
 
-STATE_SCHEMA = T.StructType(
-    [T.StructField("pending", T.StringType()), T.StructField("carry", T.StringType())]
-)
+def _plain(value):
+    if pd.isna(value):
+        return None
+    return value.item() if hasattr(value, "item") else value
 
 
-def _encode(rows: list[dict]) -> str:
-    return json.dumps(rows, default=str)
+class OrderedBuffer(StatefulProcessor):
+    """Holds a key's rows by time span and runs ``step`` over every span the watermark has passed."""
+
+    def __init__(self, ts_col: str, tie_col: str, columns: list[str], step: Step, fields: list[str], idle_ms: int | None):
+        self.ts_col, self.tie_col, self.columns = ts_col, tie_col, columns
+        self.step, self.fields, self.idle_ms = step, fields, idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.spans = handle.getMapState("spans", "span bigint", "pending string")
+        self.carry = handle.getValueState("carry", "last_us bigint, carry string")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        arrived: dict[int, list[dict]] = {}
+        for frame in rows:
+            for record in frame.to_dict("records"):
+                row = {c: _plain(record[c]) for c in self.columns}
+                row[self.ts_col] = int(record["time_us"])
+                span = row[self.ts_col] // (SPAN_MS * 1000)
+                if (span + 1) * SPAN_MS > watermark_ms:
+                    arrived.setdefault(span, []).append(row)
+        for span, new in arrived.items():
+            if self.spans.containsKey((span,)):
+                pending = json.loads(self.spans.getValue((span,))[0])
+            else:
+                pending = []
+                self.handle.registerTimer((span + 1) * SPAN_MS)
+            by_tie = {r[self.tie_col]: r for r in new} | {r[self.tie_col]: r for r in pending}
+            self.spans.updateValue((span,), (json.dumps(list(by_tie.values())),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        due = sorted(span for (span,) in self.spans.keys() if (span + 1) * SPAN_MS <= watermark_ms)
+        last_us, text = self.carry.get() if self.carry.exists() else (None, None)
+        carry = json.loads(text) if text else None
+        out = []
+        for span in due:
+            rows = json.loads(self.spans.getValue((span,))[0])
+            rows.sort(key=lambda r: (r[self.ts_col], r[self.tie_col]))
+            carry, made = self.step(carry, rows)
+            out.extend(made)
+            last_us = rows[-1][self.ts_col]
+            self.spans.removeKey((span,))
+        idle_until = last_us // 1000 + self.idle_ms + 1 if self.idle_ms is not None and last_us is not None else None
+        if idle_until is not None and idle_until <= watermark_ms and not self.spans.exists():
+            self.carry.clear()
+        elif due:
+            self.carry.update((last_us, json.dumps(carry)))
+            if idle_until is not None and idle_until > watermark_ms:
+                self.handle.registerTimer(idle_until)
+        if out:
+            yield pd.DataFrame(out, columns=self.fields)
 
 
 def ordered_scan(
@@ -40,7 +99,7 @@ def ordered_scan(
     ts_col: str,
     tie_col: str,
     columns: list[str],
-    step: Callable[[dict | None, list[dict]], tuple[dict | None, list[dict]]],
+    step: Step,
     output_schema: T.StructType,
     idle_ms: int | None = None,
 ) -> DataFrame:
@@ -50,56 +109,9 @@ def ordered_scan(
     microseconds. ``step(carry, rows)`` returns the new carry and output
     rows (dicts matching ``output_schema``).
     """
-    fields = [f.name for f in output_schema.fields]
-    in_cols = list(dict.fromkeys([key, ts_col, tie_col] + columns))
+    kept = list(dict.fromkeys([key, tie_col, *columns]))
     # The timestamp column stays (it carries the watermark); the function
     # reads its copy in epoch microseconds.
-    prepared = df.selectExpr(*[f"`{c}`" for c in in_cols], f"unix_micros(`{ts_col}`) AS `_t_us`")
-
-    def fn(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pending_txt, carry_txt = state.get
-            pending = json.loads(pending_txt)
-            carry = json.loads(carry_txt) if carry_txt else None
-        else:
-            pending, carry = [], None
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        last_us = carry.get("_last_us") if carry else None
-        seen = {r[tie_col] for r in pending}
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for rec in pdf.to_dict("records"):
-                    t_us = int(rec.pop("_t_us"))
-                    rec = {c: (None if pd.isna(v) else (v.item() if hasattr(v, "item") else v)) for c, v in rec.items()}
-                    rec[ts_col] = t_us
-                    if last_us is not None and rec[ts_col] < last_us:
-                        continue
-                    if rec[tie_col] in seen:
-                        continue
-                    seen.add(rec[tie_col])
-                    pending.append(rec)
-        ready = sorted((r for r in pending if r[ts_col] < wm_us), key=lambda r: (r[ts_col], r[tie_col]))
-        pending = [r for r in pending if r[ts_col] >= wm_us]
-        out = []
-        if ready:
-            user = {k2: v for k2, v in (carry or {}).items() if k2 != "_last_us"} if carry else None
-            user, out = step(user if carry else None, ready)
-            carry = dict(user or {})
-            carry["_last_us"] = ready[-1][ts_col]
-        if pending:
-            state.update((_encode(pending), json.dumps(carry) if carry else None))
-            state.setTimeoutTimestamp(min(r[ts_col] for r in pending) // 1000)
-        elif carry and idle_ms is not None and wm_us > carry["_last_us"] + idle_ms * 1000:
-            state.remove()
-        elif carry:
-            state.update(("[]", json.dumps(carry)))
-            if idle_ms is not None:
-                state.setTimeoutTimestamp(carry["_last_us"] // 1000 + idle_ms)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=fields)
-
-    return prepared.groupBy(key).applyInPandasWithState(
-        fn, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    prepared = df.selectExpr(*[f"`{c}`" for c in [*kept, ts_col]], f"unix_micros(`{ts_col}`) AS `time_us`")
+    buffer = OrderedBuffer(ts_col, tie_col, kept, step, output_schema.fieldNames(), idle_ms)
+    return prepared.groupBy(key).transformWithStateInPandas(buffer, output_schema, "append", "EventTime")
