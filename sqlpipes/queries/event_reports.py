@@ -99,14 +99,15 @@ def agg_collect_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_accounts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct accounts per epoch-aligned hour (HyperLogLog++).
+    """Approximate distinct accounts per epoch-aligned hour (HyperLogLog sketch).
 
-    A relative standard deviation of 1% keeps estimates well inside 5% of
-    the exact count, at a few kilobytes of sketch per hour.
+    With 2^14 registers the standard error is below 1%, well inside 5% of the
+    exact count. Quiet hours are kept as a list of hashes and come out exact,
+    where registers alone could merge two of a dozen accounts.
     """
     ev = _events(spark, data_dir)
     return ev.groupBy(F.window("event_time", "1 hour").alias("w")).agg(
-        F.approx_count_distinct("account_id", rsd=0.01).cast("double").alias("accounts_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", 14)).cast("double").alias("accounts_est")
     ).select(F.col("w.start").alias("window_start"), "accounts_est")
 
 
