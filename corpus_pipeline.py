@@ -20,6 +20,9 @@ from sqlpipes.llm.quality import fit_quality, labelled_documents, score_quality
 from sqlpipes.operators.sizing import small_side
 from sqlpipes.sources.tables import read_table
 
+# Training data keeps one of all documents that have at least this percentage of their shingles in common.
+NEAR_PERCENT = 80
+
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` without the ids in ``dropped``; the ids are broadcast if they are few enough."""
@@ -40,7 +43,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return _without(docs, near_groups(docs).where(~F.col("kept")), "near-copies")
+    return _without(docs, near_groups(docs, percent=NEAR_PERCENT).where(~F.col("kept")), "near-copies")
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 A document is its set of distinct word shingles. Two small collections of hash groups are computed per document, and
-the keys of the search tables are all combinations of a group from the first with one from the second: ``SIDE`` x
-``SIDE`` tables for the price of 2 x ``SIDE`` groups. Documents that share a key are candidates, and every link is
+the keys of the search tables are all combinations of a group from the first with one from the second: ``side`` x
+``side`` tables for the price of 2 x ``side`` groups. Documents that share a key are candidates, and every link is
 confirmed on the full sets.
 
 Documents with equal sets are searched once. Candidates are never written out as pairs: the documents that meet a common
@@ -27,14 +27,21 @@ from sqlpipes.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-# 8 x 8 tables whose keys hold 3 + 3 hashes find a pair of similarity 0.85 with a probability above 0.999.
-SIDE, GROUP = 8, 3
+# The keys of the tables hold GROUP + GROUP hashes; there are enough tables to find a pair with this probability.
+GROUP, RECALL = 3, 0.999
 TILE_ROWS = 128
 # Documents per step, so that a document's number and 52 bits of a shingle's hash fit into one sortable integer.
 _ROWS = 4096
 _WORD = np.ones(256, bool)
 _WORD[[9, 10, 11, 12, 13, 32]] = False
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, 2 * SIDE * GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def table_side(percent: int) -> int:
+    """The smallest ``side`` whose tables find a pair that is just similar enough with a probability of ``RECALL``."""
+    missed, side = 1 - (percent / 100) ** GROUP, 1
+    while (1 - missed**side) ** 2 < RECALL:
+        side += 1
+    return side
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -66,23 +73,24 @@ def _per_text(values: np.ndarray, offsets: np.ndarray, reduce: np.ufunc) -> np.n
     return out
 
 
-def sketches(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
+def sketches(docs: DataFrame, key: str, text: str, size: int, side: int) -> DataFrame:
     """``key``, set size ``n``, two checksums of the whole set, and the two collections ``one`` and ``two`` of groups."""
+    factors = np.random.default_rng(5).integers(1, 2**63, 2 * side * GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, shingles, offsets in shingle_sets(batch.column(1), size):
                 sums = [_per_text(v, offsets, np.add) for v in (mix(shingles), mix(~shingles))]
-                smallest = [_per_text(mix(shingles * f), offsets, np.minimum) for f in _FACTORS]
+                smallest = [_per_text(mix(shingles * f), offsets, np.minimum) for f in factors]
                 groups = []
-                for g in range(2 * SIDE):
+                for g in range(2 * side):
                     joined = np.zeros(hi - lo, np.uint64)
                     for h in smallest[g * GROUP : (g + 1) * GROUP]:
                         joined = mix(joined * np.uint64(31) + h)
                     groups.append(joined.view(np.int64))
                 lists = [
-                    pa.ListArray.from_arrays(np.arange(0, (hi - lo + 1) * SIDE, SIDE, dtype=np.int32), pa.array(np.stack(half, axis=1).ravel()))
-                    for half in (groups[:SIDE], groups[SIDE:])
+                    pa.ListArray.from_arrays(np.arange(0, (hi - lo + 1) * side, side, dtype=np.int32), pa.array(np.stack(half, axis=1).ravel()))
+                    for half in (groups[:side], groups[side:])
                 ]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[lo:hi], pa.array(np.diff(offsets)), *(pa.array(s.view(np.int64)) for s in sums), *lists],
@@ -210,7 +218,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     included) and ``kept``. Null, empty and blank texts have no shingles and are linked with nothing. Keys must be
     unique integers; other columns are not read.
     """
-    found = save(sketches(docs, key, text, size), "minhash-sketches")
+    found = save(sketches(docs, key, text, size, table_side(percent)), "minhash-sketches")
     some, none = found.where("n > 0"), found.where("n = 0")
     total = found.count()
     same = with_group_values(some.select("key", "n", "sum_one", "sum_two"), ["n", "sum_one", "sum_two"], {"first": F.min("key"), "n_shingles": F.first("n")}, total, "key")

@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import dissimilar_documents
 from sqlpipes.llm.components import components
 from sqlpipes.llm.embeddings import near_vectors
 from sqlpipes.llm.exact import exact_groups
-from sqlpipes.llm.minhash import near_groups
+from sqlpipes.llm.minhash import near_groups, table_side
 from sqlpipes.llm.passages import repeated_passages, without_passages
 from tests.llm.conftest import sentence
 
@@ -76,6 +77,20 @@ def test_near_groups(spark, odd_docs, no_docs, odd_texts, sf_dir):
     assert near_groups(no_docs).count() == 0
 
 
+def test_training_data_keeps_one_of_documents_similar_by_four_fifths(spark):
+    """Four words changed far apart leave 176 of 216 shingles in common (0.81), six 166 of 226 (0.73)."""
+    rows = []
+    for i, changed in enumerate([0, 4, 0, 6]):
+        words = sentence(20 + i // 2, 200).split()
+        for k in range(changed):
+            words[20 + 25 * k] = f"new{k}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in dissimilar_documents(spark, docs, "").collect()} == {0, 2, 3}
+    assert {r.doc_id for r in near_groups(docs).where("kept").collect()} == {0, 1, 2, 3}
+    assert [table_side(p) for p in (80, 85)] == [11, 8]
+
+
 def test_near_groups_of_many_copies(spark):
     """More variants of one text than a tile holds, each with up to two words changed."""
     base, draw, rows = sentence(11, 220).split(), random.Random(4), []
