@@ -117,6 +117,18 @@ def test_repeated_passages(odd_docs, no_docs, odd_texts):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_passages_with_many_changed_words(spark):
+    """Passages of 50 words with 5 to 9 words changed at random, or every seventh."""
+    draw, rows = random.Random(8), []
+    for i in range(200):
+        words = sentence(i, 50).split()
+        changed = range(3, 50, 7) if i % 6 == 5 else draw.sample(range(1, 49), 5 + i % 6)
+        edited = [f"new{k}" if k in changed else w for k, w in enumerate(words)]
+        rows += [(2 * i + k, f"{sentence(7000 + 2 * i + k, 40)} {' '.join(w)} {sentence(9000 + 2 * i + k, 40)}") for k, w in enumerate([words, edited])]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {(2 * i + 1, 2 * i) for i in range(200)} and len(found) >= 196
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(12, 16))
