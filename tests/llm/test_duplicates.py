@@ -117,6 +117,20 @@ def test_repeated_passages(odd_docs, no_docs, odd_texts):
     assert repeated_passages(no_docs).count() == 0
 
 
+def test_passages_made_of_common_lines(spark):
+    """Every line or half of the shared passage stands in an earlier document of its own."""
+    rows, want = [], set()
+    for case, words in enumerate([15, 20, 30] * 4):
+        lines = [sentence(1000 * case + i, words) for i in range(60 // words)]
+        for line in lines:
+            rows.append((len(rows), f"{sentence(len(rows) + 50_000, 30)} {line} {sentence(len(rows) + 60_000, 30)}"))
+        for _ in range(2):
+            rows.append((len(rows), f"{sentence(len(rows) + 50_000, 30)} {' '.join(lines)} {sentence(len(rows) + 60_000, 30)}"))
+        want.add((len(rows) - 1, len(rows) - 2))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found if r.end_word - r.start_word >= 60} == want
+
+
 def test_passages_with_many_changed_words(spark):
     """Passages of 50 words with 5 to 9 words changed at random, or every seventh."""
     draw, rows = random.Random(8), []
