@@ -29,6 +29,12 @@ def staged(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, on whatever file system it lies, unless it exists."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a folder, on whatever file system it lies, to a path that doesn't exist yet."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()

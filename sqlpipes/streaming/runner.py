@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sqlpipes.session import prepare, run_folder
 from sqlpipes.sources import topic
-from sqlpipes.sources.files import copy_folder, write_batch
+from sqlpipes.sources.files import copy_folder, make_folder, write_batch
 
 END_TOPIC = "__end_of_input__"
 END_TIME = dt.datetime(3000, 1, 1, tzinfo=dt.timezone.utc)
@@ -98,8 +98,9 @@ def write_end_marker(spark: SparkSession, run: Run, schema) -> None:
 def topic_stream(spark: SparkSession, data_dir: str, run: Run, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message table as a stream, merged with the run's control channel."""
     schema = _message_schema(spark, data_dir)
-    # The control folder must exist before a file stream can watch it.
-    spark.createDataFrame([], schema).write.mode("append").parquet(run.control)
+    # The control folder must exist before a file stream can watch it. It stays empty until the end marker, as a copy of
+    # the checkpoint reads the last batch again and must not look for files of another run's folder.
+    make_folder(spark, run.control)
     msgs = topic.message_stream(spark, data_dir, max_files_per_trigger)
     return msgs.unionByName(control_stream(spark, run, schema))
 
@@ -140,14 +141,16 @@ def stream_events(msgs: DataFrame, delay: str = "3 days", dedup: bool = True) ->
     return ev
 
 
-def live(ev: DataFrame, ts: str = "event_time") -> DataFrame:
-    """Drop the end-of-input record after it has moved the watermark.
+def live(ev: DataFrame, ts: str = "event_time", only: Column | None = None) -> DataFrame:
+    """Drop the end-of-input record after it has moved the watermark, and rows for which ``only`` isn't true.
 
     The predicate names the watermark column ``ts`` on purpose: the
     optimizer pushes filters that do not reference it below the watermark
-    node, which would drop the record before it advances the watermark.
+    node, which would drop the record before it advances the watermark. Where
+    no other stateful step stands between, filters that would also drop the record therefore belong into ``only``.
     """
-    return ev.where(~(F.col("_end") & (F.col(ts) >= F.lit(END_TIME)))).drop("_end")
+    ended = F.col("_end") & (F.col(ts) >= F.lit(END_TIME))
+    return ev.where(~ended if only is None else F.when(~ended, only)).drop("_end")
 
 
 def bounded_result(

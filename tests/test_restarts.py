@@ -66,6 +66,18 @@ def test_job_resumes_when_more_input_arrives(spark, small_dir, tmp_path, job):
     same(job(spark, str(tmp_path), run=run), job(spark, small_dir))
 
 
+def test_windowed_job_resumes_when_the_watermark_stands_still(spark, small_dir, tmp_path):
+    run = runner.new_run(spark, "still")
+    deliver(spark, small_dir, str(tmp_path), [F.lit(True)])
+    job = streams.stream_tumble_station_hourly
+    want = job(spark, str(tmp_path), run=run)
+    # The same messages again: nothing in them is new, and their newest time is no later than before.
+    deliver(spark, small_dir, str(tmp_path), [F.col("kafka_partition") == 0])
+    got = job(spark, str(tmp_path), run=run)
+    assert got.count() >= want.count()
+    same(got.where("window_start > '2025-06-28'"), want.where("window_start > '2025-06-28'"))
+
+
 def test_ranks_with_extra_columns(spark):
     rows = spark.range(200_000).select(
         "id", (F.col("id") % 3).alias("tier"), F.pmod(F.xxhash64("id"), F.lit(5000)).alias("balance"), F.lit("kept").alias("extra")
