@@ -1,10 +1,9 @@
-"""File sinks: partitioned Parquet tables and keyed tables built from micro-batches.
+"""File sinks: partitioned Parquet tables built from micro-batches.
 
 A streaming sink must survive a micro-batch being replayed after a failure.
 ``write_batch`` writes each micro-batch into its own partition
 (``_batch=<id>``) with dynamic partition overwrite, so a replay replaces
-exactly what the failed attempt wrote. A keyed table is such a log of
-per-key changes, read back as the latest change of each key.
+exactly what the failed attempt wrote.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlpipes.operators.topn import dedup_keep
 from sqlpipes.session import run_folder
 
 BATCH_COL = "_batch"
@@ -35,6 +33,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a folder, on whatever file system it lies, to a path that doesn't exist yet."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -61,30 +66,3 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         r = r.schema(schema.add(BATCH_COL, "long") if BATCH_COL not in schema.fieldNames() else schema)
     return r.parquet(path)
-
-
-class KeyedTable:
-    """A table kept current by upserts, stored as a log of micro-batches.
-
-    Each micro-batch holds at most one row per key (the key's new value);
-    reading returns, per key, the row of the latest batch, or of the
-    greatest ``order`` column when one is given. Rows flagged in
-    ``delete_col`` remove their key.
-    """
-
-    def __init__(self, path: str, key: list[str], order: str | None = None, delete_col: str | None = None):
-        self.path = path
-        self.key = key
-        self.order = order
-        self.delete_col = delete_col
-
-    def upsert(self, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, batch_id, self.path)
-
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        log = read_batches(spark, self.path, schema)
-        order = [self.order] if self.order else []
-        cur = dedup_keep(log, self.key, [*order, BATCH_COL], keep="last")
-        if self.delete_col:
-            cur = cur.where(~F.col(self.delete_col)).drop(self.delete_col)
-        return cur.drop(BATCH_COL)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,15 +48,16 @@ def stream_table(
     data_dir: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Streaming read of one table with its declared (file) schema.
+    """Streaming read of one table with the ``schema`` given, or else that of its files.
 
     A folder of part files is streamed directly. A single file is streamed
     from its parent folder with a file-name filter, because the file source
     only watches folders.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

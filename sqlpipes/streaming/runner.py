@@ -68,10 +68,27 @@ def await_query(query: StreamingQuery, timeout_s: int | None = None) -> Streamin
     return query
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
-    """Start ``writer`` on ``checkpoint`` with the availableNow trigger and wait."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return await_query(q, timeout_s)
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def run_available_now(
+    writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None, wall_clock_in: SparkSession | None = None
+) -> StreamingQuery:
+    """Start ``writer`` on ``checkpoint`` with the availableNow trigger and wait.
+
+    State that expires by the wall clock always asks for one more micro-batch, so a query with such state would never
+    end. Give its session as ``wall_clock_in``, and it ends with the last micro-batch that has data.
+    """
+    start = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start
+    if wall_clock_in is None:
+        return await_query(start(), timeout_s)
+    before = wall_clock_in.conf.get(NO_DATA_BATCHES)
+    wall_clock_in.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        query = start()
+    finally:
+        wall_clock_in.conf.set(NO_DATA_BATCHES, before)
+    return await_query(query, timeout_s)
 
 
 def _message_schema(spark: SparkSession, data_dir: str):
