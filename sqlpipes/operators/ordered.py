@@ -102,6 +102,20 @@ def running_sum(
     return res.withColumn(out, F.col("_before") + F.col("_in_seg")).drop("_seg", "_in_seg", "_before")
 
 
+def recent_sum(df: DataFrame, key: str, ts: str, value: str, span_us: int, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows from ``span_us`` before this row's time up to it.
+
+    Both ends count, and so do all rows of the same time; null values count as 0. Rows are windowed in stretches of
+    ``span_us``, each with the rows of the one before, so every row is read twice and no key is one task.
+    """
+    time = F.unix_micros(ts)
+    stretch = F.floor(time / span_us)
+    spread = df.withColumn("_time", time).withColumn("_own", stretch).select("*", F.explode(F.array("_own", F.col("_own") + 1)).alias("_seg"))
+    w = Window.partitionBy(key, "_seg").orderBy("_time").rangeBetween(-span_us, 0)
+    summed = spread.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)))
+    return summed.where("_seg = _own").drop("_time", "_own", "_seg")
+
+
 def running_max(
     df: DataFrame,
     key: str,

@@ -45,6 +45,24 @@ def log_events(spark: SparkSession, source_dir: str, run: runner.Run, max_files_
     runner.run_available_now(stream.writeStream.foreachBatch(write), run.checkpoint)
 
 
+def logged_events(
+    spark: SparkSession, data_dir: str, run: runner.Run, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The JSON topic's events, each once, after ``run`` has read what is new; other messages are skipped.
+
+    For jobs whose result depends on the order of events. An event may be late by any time: results are made from the
+    log, so they neither lose it nor depend on how the topic was delivered.
+    """
+    prepare(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(topic.valid_json_events(batch).select(*LOG_COLUMNS), batch_id, run.sink("event_log"))
+
+    stream = topic.message_stream(spark, data_dir, max_files_per_trigger)
+    runner.run_available_now(stream.writeStream.foreachBatch(write), run.checkpoint)
+    return json_events(spark, run)
+
+
 def quarantine(spark: SparkSession, run: runner.Run) -> DataFrame:
     """Coordinates of the messages that could not be decoded, once each however often they were delivered."""
     return read_batches(spark, run.sink("quarantine")).select(*COORDINATES).distinct()

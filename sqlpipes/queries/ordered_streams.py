@@ -1,8 +1,8 @@
 """Stream jobs whose result depends on each account's event order.
 
-They run on the ordered buffer (``streaming.ordered``): events are released
-per account in (event_time, event_id) order once the watermark passes them.
-Each equals its batch window-function twin.
+The stream decodes each message once and adds it to the event log of its run. Results follow from the log by scans that
+stay parallel when one account is busy, so an event counts however late it arrives, and a run that is resumed reads only
+new messages.
 """
 
 from __future__ import annotations
@@ -11,26 +11,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from sqlpipes.operators.ordered import number_sessions, recent_sum, running_sum, with_neighbours
+from sqlpipes.operators.patterns import Pattern, Step, match_patterns
+from sqlpipes.queries.event_log import logged_events
+from sqlpipes.queries.event_reports import EVENT_ORDER, segment
 from sqlpipes.streaming import runner
-from sqlpipes.streaming.ordered import ordered_scan
-from sqlpipes.streaming.runner import live
 
 HOUR_US = 3_600_000_000
 
 
-def _run_ordered(spark: SparkSession, data_dir: str, name: str, build, run: runner.Run | None = None) -> DataFrame:
-    def stream(on: runner.Run) -> DataFrame:
-        return build(live(runner.stream_events(runner.topic_stream(spark, data_dir, on))))
-
-    return runner.bounded_result(spark, data_dir, name, stream, run)
-
-
-def _ts(us: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us)
-
-
 def check_retention(retention_hours) -> int | None:
     """A retention must be a positive whole number of hours; None keeps state forever."""
     if retention_hours is None:
@@ -40,145 +30,98 @@ def check_retention(retention_hours) -> int | None:
     return int(retention_hours)
 
 
-RETENTION_OUTPUT = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("account_id", T.LongType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("running_pays", T.LongType()),
-        T.StructField("running_cents", T.LongType()),
-    ]
-)
+def _pays(spark: SparkSession, data_dir: str, run: runner.Run, max_files_per_trigger: int | None) -> DataFrame:
+    events = logged_events(spark, data_dir, run, max_files_per_trigger)
+    return events.where("kind = 'pay'").select("event_id", "account_id", "event_time", "amount_cents")
 
 
 def running_totals_retention(
-    spark: SparkSession, data_dir: str, retention_hours: int | None = 1, run: runner.Run | None = None
+    spark: SparkSession, data_dir: str, retention_hours: int | None = 1, run: runner.Run | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running pay totals per account, forgotten after ``retention_hours`` idle hours.
 
-    A pay more than the retention after the account's previous pay starts a
-    new total; the account's state is dropped once the watermark is that far
-    past its last pay.
+    A pay more than the retention after the account's previous pay starts a new total. Resumes on an earlier ``run``.
     """
     hours = check_retention(retention_hours)
-    gap_us = hours * HOUR_US if hours is not None else None
-
-    def step(carry, rows):
-        out = []
-        c = carry or {"last": None, "pays": 0, "cents": 0}
-        for r in rows:
-            if c["last"] is None or (gap_us is not None and r["event_time"] - c["last"] > gap_us):
-                c = {"last": None, "pays": 0, "cents": 0}
-            c["pays"] += 1
-            c["cents"] += r["amount_cents"] or 0
-            c["last"] = r["event_time"]
-            out.append(
-                {"event_id": r["event_id"], "account_id": r["account_id"], "event_time": _ts(r["event_time"]),
-                 "running_pays": c["pays"], "running_cents": c["cents"]}
-            )
-        return c, out
-
-    def build(ev):
-        pays = ev.where(F.col("kind") == "pay")
-        return ordered_scan(
-            pays, "account_id", "event_time", "event_id", ["amount_cents"], step, RETENTION_OUTPUT,
-            idle_ms=gap_us // 1000 if gap_us is not None else None,
-        )
-
-    return _run_ordered(spark, data_dir, "running_totals_retention", build, run)
-
-
-OVER_OUTPUT = T.StructType(
-    [
-        T.StructField("event_id", T.LongType()),
-        T.StructField("account_id", T.LongType()),
-        T.StructField("sum_1h", T.LongType()),
-        T.StructField("avg_last3", T.DoubleType()),
-    ]
-)
-
-
-def stream_over_pays(spark: SparkSession, data_dir: str) -> DataFrame:
+    pays = _pays(spark, data_dir, run or runner.new_run(spark, "running_totals_retention"), max_files_per_trigger)
+    if hours is None:
+        pays = pays.withColumn("total_no", F.lit(1))
+    else:
+        pays = number_sessions(pays, "account_id", EVENT_ORDER, "event_time", hours * HOUR_US, segment(), "total_no")
+    totals = pays.select(
+        "*", F.struct("account_id", "total_no").alias("total"), F.lit(1).alias("one"), F.coalesce("amount_cents", F.lit(0)).alias("cents")
+    )
+    for value, out in (("one", "running_pays"), ("cents", "running_cents")):
+        totals = running_sum(totals, "total", EVENT_ORDER, value, segment(), out)
+    return totals.select("event_id", "account_id", "event_time", "running_pays", "running_cents")
+
+
+def stream_over_pays(
+    spark: SparkSession, data_dir: str, run: runner.Run | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per pay: the account's spend over the preceding hour and the mean of its last three pays.
 
     The hour is a RANGE frame (pays at the same instant included); the last
-    three is a ROWS frame in (event_time, event_id) order.
+    three is a ROWS frame in (event_time, event_id) order. Resumes on an earlier ``run``.
     """
+    pays = _pays(spark, data_dir, run or runner.new_run(spark, "stream_over_pays"), max_files_per_trigger)
+    pays = pays.withColumnRenamed("amount_cents", "a0")
+    for earlier, later in (("a1", "a0"), ("a2", "a1")):
+        near = with_neighbours(pays, "account_id", EVENT_ORDER, [later], segment(), next_=False)
+        pays = near.withColumnRenamed(f"prev_{later}", earlier)
+    known = F.array_compact(F.array("a0", "a1", "a2"))
+    mean = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast("long"), lambda s, x: s + x) / F.size(known))
+    return recent_sum(pays, "account_id", "event_time", "a0", HOUR_US, "sum_1h").select(
+        "event_id", "account_id", "sum_1h", mean.cast("double").alias("avg_last3")
+    )
+
+
+def _kind(name: str) -> str:
+    return f"kind = '{name}'"
 
-    def step(carry, rows):
-        c = carry or {"recent": [], "last2": []}
-        recent = c["recent"] + [[r["event_time"], r["amount_cents"]] for r in rows]
-        out = []
-        last2 = list(c["last2"])
-        # The hour's pays are recent[first:end]; both ends only move forward.
-        first = end = s = 0
-        for r in rows:
-            t = r["event_time"]
-            while end < len(recent) and recent[end][0] <= t:
-                s += recent[end][1] or 0
-                end += 1
-            while recent[first][0] < t - HOUR_US:
-                s -= recent[first][1] or 0
-                first += 1
-            vals = [a for a in last2 + [r["amount_cents"]] if a is not None]
-            out.append(
-                {"event_id": r["event_id"], "account_id": r["account_id"], "sum_1h": s,
-                 "avg_last3": sum(vals) / len(vals) if vals else None}
-            )
-            last2 = (last2 + [r["amount_cents"]])[-2:]
-        newest = rows[-1]["event_time"]
-        return {"recent": [x for x in recent if x[0] >= newest - HOUR_US], "last2": last2}, out
-
-    def build(ev):
-        pays = ev.where(F.col("kind") == "pay")
-        return ordered_scan(pays, "account_id", "event_time", "event_id", ["amount_cents"], step, OVER_OUTPUT)
-
-    return _run_ordered(spark, data_dir, "stream_over_pays", build)
-
-
-PATTERN_OUTPUT = T.StructType(
-    [
-        T.StructField("account_id", T.LongType()),
-        T.StructField("start_event_id", T.LongType()),
-        T.StructField("end_event_id", T.LongType()),
-        T.StructField("views", T.IntegerType()),
-        T.StructField("start_time", T.TimestampType()),
-        T.StructField("end_time", T.TimestampType()),
-    ]
+
+BOOKING = Pattern(
+    "booking", (Step(_kind("search")), Step(_kind("view"), most=None), Step(_kind("book"))), dt.timedelta(minutes=10)
 )
+RIDER_PATTERNS = [
+    Pattern(
+        "recovered",
+        (Step(_kind("error"), most=None), Step(_kind("search")), Step(_kind("view"), most=None), Step(_kind("book"))),
+        dt.timedelta(hours=1),
+    ),
+    Pattern(
+        "changed_mind",
+        (Step(_kind("view"), most=None), Step(_kind("book")), Step(_kind("pay"), least=0), Step(_kind("cancel"))),
+        dt.timedelta(hours=1),
+    ),
+    Pattern(
+        "return_trip", tuple(Step(_kind(k)) for k in ("tap_in", "tap_out", "tap_in", "tap_out")), dt.timedelta(hours=3), overlap=True
+    ),
+]
+
+
+def stream_pattern_booking(
+    spark: SparkSession, data_dir: str, run: runner.Run | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Search, one or more views, then a booking, consecutive within ten minutes. Resumes on an earlier ``run``."""
+    events = logged_events(spark, data_dir, run or runner.new_run(spark, "stream_pattern_booking"), max_files_per_trigger)
+    return match_patterns(events, [BOOKING], "account_id", "event_time", "event_id").select(
+        "account_id", F.col("start_id").alias("start_event_id"), F.col("end_id").alias("end_event_id"),
+        (F.col("rows") - 2).alias("views"), "start_time", "end_time",
+    )
 
-# The booking pattern: one search, one or more views, then a book, as
-# consecutive events, the book at most this long after the search.
-PATTERN_WITHIN_US = 10 * 60 * 1_000_000
-
-
-def match_booking(carry, rows, within_us: int = PATTERN_WITHIN_US):
-    """Scan ``rows`` for search, view+, book; ``carry`` is the attempt in progress."""
-    out = []
-    att = carry.get("att") if carry else None
-    for r in rows:
-        k = r["kind"]
-        if att is not None:
-            if k == "view":
-                att["views"] += 1
-                continue
-            if k == "book" and att["views"] >= 1 and r["event_time"] - att["ts"] <= within_us:
-                out.append(
-                    {"account_id": r["account_id"], "start_event_id": att["id"], "end_event_id": r["event_id"],
-                     "views": att["views"], "start_time": _ts(att["ts"]), "end_time": _ts(r["event_time"])}
-                )
-                att = None
-                continue
-            att = None
-        if k == "search":
-            att = {"id": r["event_id"], "ts": r["event_time"], "views": 0}
-    return {"att": att}, out
-
-
-def stream_pattern_booking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search, one or more views, then a booking, consecutive within ten minutes."""
-
-    def build(ev):
-        return ordered_scan(ev, "account_id", "event_time", "event_id", ["kind"], match_booking, PATTERN_OUTPUT)
-
-    return _run_ordered(spark, data_dir, "stream_pattern_booking", build)
+
+def rider_patterns(
+    spark: SparkSession, data_dir: str, patterns: list[Pattern] | None = None, run: runner.Run | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Every match of several behaviour patterns in each account's events, found in one pass.
+
+    By default recovery after errors, cancelled bookings and return trips. Resumes on an earlier ``run``.
+    """
+    events = logged_events(spark, data_dir, run or runner.new_run(spark, "rider_patterns"), max_files_per_trigger)
+    found = match_patterns(events, patterns or RIDER_PATTERNS, "account_id", "event_time", "event_id")
+    return found.select(
+        "pattern", "account_id", F.col("start_id").alias("start_event_id"), F.col("end_id").alias("end_event_id"), F.col("rows").alias("events")
+    )

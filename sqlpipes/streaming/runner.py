@@ -91,7 +91,7 @@ def run_available_now(
     return await_query(query, timeout_s)
 
 
-def _message_schema(spark: SparkSession, data_dir: str):
+def message_schema(spark: SparkSession, data_dir: str):
     return topic.message_schema(spark, data_dir)
 
 
@@ -100,6 +100,12 @@ def control_stream(spark: SparkSession, run: Run, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(run.control)
 
 
+def with_end(rows: DataFrame, run: Run, schema, ts: str) -> DataFrame:
+    """Another stream of the job together with the run's end-of-input record, flagged ``_end``, at its time in ``ts``."""
+    ends = control_stream(rows.sparkSession, run, schema).select(F.col("msg_ts").alias(ts), F.lit(True).alias("_end"))
+    return rows.withColumn("_end", F.lit(False)).unionByName(ends, allowMissingColumns=True)
+
+
 def write_end_marker(spark: SparkSession, run: Run, schema) -> None:
     """Put the end-of-input record on the run's control channel."""
     payload = json.dumps(
@@ -114,7 +120,7 @@ def write_end_marker(spark: SparkSession, run: Run, schema) -> None:
 
 def topic_stream(spark: SparkSession, data_dir: str, run: Run, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message table as a stream, merged with the run's control channel."""
-    schema = _message_schema(spark, data_dir)
+    schema = message_schema(spark, data_dir)
     # The control folder must exist before a file stream can watch it. It stays empty until the end marker, as a copy of
     # the checkpoint reads the last batch again and must not look for files of another run's folder.
     make_folder(spark, run.control)
@@ -186,7 +192,7 @@ def bounded_result(
     closed = spark.read.schema(out.schema).parquet(run.output)
     closing = new_run(spark, f"{name}-end")
     copy_folder(spark, run.checkpoint, closing.checkpoint)
-    write_end_marker(spark, closing, _message_schema(spark, data_dir))
+    write_end_marker(spark, closing, message_schema(spark, data_dir))
     # A file sink insists on an output that knows every batch since the first, which the copy's new one doesn't.
     writer = build(closing).writeStream.foreachBatch(lambda rows, batch: write_batch(rows, batch, closing.output))
     run_available_now(writer, closing.checkpoint, timeout_s)
