@@ -60,7 +60,10 @@ RESTRICTION = {
 UNKNOWN_RESTRICTION = 0.9
 EXCEPTION_RELIEF = 0.1
 
-_TAG_LINE = re.compile(r"spdx-license-identifier\s*:\s*([^\r\n]*)", re.I)
+# An identifier tag as it is written, and what follows it on its line.
+WRITTEN_TAG = b"spdx-license-identifier"
+_BEHIND_TAG = re.compile(rb"\s*:\s*([^\r\n]*)")
+_WORD = re.compile(rb"\S+")
 _TOKEN = re.compile(r"\s*([()]|[a-z0-9][a-z0-9.+-]*)", re.I)
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
@@ -139,25 +142,40 @@ def _automaton() -> ahocorasick.Automaton:
     return machine
 
 
+def _expressions(data: bytes, plain: bytes, tags: list[int]) -> Iterator[str]:
+    """What follows each identifier tag, given the number of its last word; numbers rise."""
+    words = enumerate(_WORD.finditer(plain))
+    for tag in tags:
+        end = next(word.end() for number, word in words if number == tag)
+        if data[max(0, end - len(WRITTEN_TAG)) : end].lower() == WRITTEN_TAG and (behind := _BEHIND_TAG.match(data, end)):
+            yield behind[1].decode("utf-8", "replace")
+
+
 def scan(text: str, machine: ahocorasick.Automaton) -> tuple[int, int, int | None, int | None, str, str, float]:
     """Word count, places of basic notices, first and last of them, basic labels, all labels, restriction."""
-    words = text.encode("utf-8", "replace").translate(_WORDS).split()
+    data = text.encode("utf-8", "replace")
+    plain = data.translate(_WORDS)
+    words = plain.split()
     # Latin-1 gives one character per byte, so non-ASCII words stay whole without being decoded.
     line = f" {b' '.join(words).decode('latin-1')} "
-    places, base, labels, strictest = [], set(), set(), 0.0
+    places, tags, base, labels, strictest = [], [], set(), set(), 0.0
+    # Blanks are counted on from hit to hit, as hits come by rising end.
+    counted = blanks = 0
     for end, phrase in machine.iter(line):
+        blanks += line.count(" ", counted, end + 1)
+        counted = end + 1
         if phrase == TAG:
+            tags.append(blanks - 2)
             continue
         labels.add(PHRASES[phrase])
         strictest = max(strictest, restriction(PHRASES[phrase]))
         if phrase in BASE_PHRASES:
             base.add(BASE_PHRASES[phrase])
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
-    if f" {TAG} " in line:
-        for tag in _TAG_LINE.finditer(text):
-            if result := evaluate(tag[1]):
-                labels |= result[0]
-                strictest = max(strictest, result[1])
+            places.append(blanks - phrase.count(" ") - 2)
+    for expression in _expressions(data, plain, tags):
+        if result := evaluate(expression):
+            labels |= result[0]
+            strictest = max(strictest, result[1])
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), strictest
 

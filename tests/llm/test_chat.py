@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
-from sqlpipes.llm.chat import PART_TYPE, format_chats, read_learnt, read_turns, text_part
+from sqlpipes.llm.chat import PART_TYPE, chat_digests, format_chats, read_learnt, read_turns, text_part
 
 # Made-up turns that hold control strings, escapes and odd values.
 TURNS = [
@@ -30,6 +32,17 @@ def test_turns_and_mask_read_back(spark):
     assert format_chats(turns.limit(0)).count() == 0
 
 
+def test_digests_cover_what_is_said_and_learnt(spark):
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").withColumn("parts", text_part(F.col("text")))
+    for row in chat_digests(format_chats(turns)).collect():
+        said = [(role or "", text or "") for c, _, role, text in TURNS if c == row.conv_id]
+        learnt = "".join(t for r, t in said if r == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(said), len(learnt))
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+        assert row.formatted_chars > sum(len(t) for _, t in said)
+
+
 def test_attachments_leave_placeholders_in_order(spark):
     parts = [
         ("text", "see <turn:image>", None, None, None, None, None),

@@ -76,3 +76,17 @@ def test_licence_notices_equal_plain_search(spark, sf_dir):
         assert set(r.base_labels.split(",")) <= {*r.labels.split(","), ""} and 0 <= r.score <= 1
         if r.doc_id == -3:
             assert r.labels == "apache-2.0,mit"
+
+
+def test_identifier_tags_are_read_where_they_stand():
+    machine = licenses._automaton()
+    # Made-up headers: several tags on a line and on lines of their own, one in words only, and one without expression.
+    text = "é cc by // SPDX-License-Identifier: MIT SPDX-License-Identifier : ISC\nspdx-license-identifier:\tApache-2.0 */\n"
+    text += "spdx license identifier: BSD-3-Clause\nSPDX-License-Identifier MPL-2.0"
+    assert licenses.scan(text, machine)[5] == "apache-2.0,cc-by,isc,mit"
+
+
+def test_many_notices_take_time_in_proportion():
+    machine = licenses._automaton()
+    found = licenses.scan("cc by " * 300_000, machine)
+    assert found[:4] == (600_000, 300_000, 0, 599_998)

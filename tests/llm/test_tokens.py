@@ -36,6 +36,15 @@ def test_ids_equal_the_library(file, odd_texts):
     assert encoded(file, texts) == [w.ids for w in want]
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_regular_long_words_keep_their_own_ids(file):
+    # Each letter says whether the number of ones in its place is odd; polynomials modulo 2**64 can't tell such words apart.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [word, word.translate(str.maketrans("ab", "ba"))]
+    want = Tokenizer.from_file(tokenizer_file(file)).encode_batch(texts, add_special_tokens=False)
+    assert encoded(file, texts) == [w.ids for w in want]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(max_size=60))
 def test_any_text_round_trips(text):
