@@ -188,8 +188,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_csv_payload(msgs: DataFrame) -> DataFrame:
     """Decode ``msg_value`` as one CSV line of seven fields.
 
-    A line decodes when it has exactly seven fields, every quote is closed
-    and every non-empty field converts to its type. An empty unquoted field
+    A line decodes when it is UTF-8 text, has exactly seven fields, every quote is closed
+    and every non-empty field converts to its type; a time begins with a date. An empty unquoted field
     is NULL; a quoted field keeps its text with ``""`` turned into ``"``.
     Adds the typed fields plus ``decodable``.
     """
@@ -213,11 +213,11 @@ def parse_csv_payload(msgs: DataFrame) -> DataFrame:
         if typ == "string":
             val = txt
         elif typ == "timestamp":
-            val = F.try_to_timestamp(txt)
+            val = F.when(txt.rlike(_ISO_DATE), F.try_to_timestamp(txt))
         else:
             val = txt.try_cast(typ)
         converted.append((name, txt, val))
-    ok = F.col("msg_value").isNotNull() & F.col("_csv.ok_shape")
+    ok = F.col("msg_value").isNotNull() & F.is_valid_utf8(F.col("msg_value").cast("string")) & F.col("_csv.ok_shape")
     for name, txt, val in converted:
         ok = ok & (txt.isNull() | val.isNotNull())
     out = df.select(

@@ -66,3 +66,23 @@ def test_one_good_field_is_enough_for_jobs_that_need_only_it(messages):
     by_no = {r["no"]: r for r in rows}
     assert by_no[7]["event_time"] == AT and by_no[8]["event_id"] == 1
     assert by_no[14]["event_id"] is None
+
+
+@pytest.mark.parametrize(
+    "line, decodable",
+    [
+        (f"1,2,pay,3,400,{TIME},note", True),
+        (f'1,2,pay,,,{TIME},"a ""b"", c"', True),
+        ("1,2,pay,3,400,,", True),
+        ("1,2,pay,3,400,2025,note", False),
+        ("1,2,pay,3,400,10:00:00,note", False),
+        (f"1,2,pay,3,x,{TIME},note", False),
+        (f"1,2,pay,3,400,{TIME}", False),
+        (f"1,2,pay,3,400,{TIME},".encode() + b"\xff", False),
+        (None, False),
+    ],
+)
+def test_csv_lines(spark, line, decodable):
+    value = line if line is None else bytearray(line.encode() if isinstance(line, str) else line)
+    messages = spark.createDataFrame([(value,)], "msg_value binary")
+    assert topic.parse_csv_payload(messages).first().decodable is decodable
