@@ -7,6 +7,9 @@ costs no more than work of the stage at hand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,21 @@ from sqlpipes.sources.tables import read_table
 # Training data keeps one of all documents that have at least this percentage of their shingles in common.
 NEAR_PERCENT = 80
 
+# Texts are handed to Python this many at a time. Spark's own default suits short rows; of long texts, so many are held
+# at once on both sides that an executor runs out of memory.
+BATCH_TEXTS = "1000"
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_TEXTS)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` without the ids in ``dropped``; the ids are broadcast if they are few enough."""
@@ -32,8 +50,9 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from labelled documents in ``docs``."""
-    model = fit_quality(labelled_documents(docs, read_table(spark, data_dir, "labels")))
-    return _without(docs, score_quality(docs, model).where("predicted = 0"), "poor-documents")
+    with _small_batches(spark):
+        model = fit_quality(labelled_documents(docs, read_table(spark, data_dir, "labels")))
+        return _without(docs, score_quality(docs, model).where("predicted = 0"), "poor-documents")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,12 +62,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return _without(docs, near_groups(docs, percent=NEAR_PERCENT).where(~F.col("kept")), "near-copies")
+    with _small_batches(spark):
+        return _without(docs, near_groups(docs, percent=NEAR_PERCENT).where(~F.col("kept")), "near-copies")
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without long passages that an earlier document holds too; a document with nothing else is dropped."""
-    passages = save(repeated_passages(docs), "passages")
+    with _small_batches(spark):
+        passages = save(repeated_passages(docs), "passages")
     return without_passages(docs, passages).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
