@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
 # Longer words get a digest of their own: regular ones can defeat any polynomial modulo a power of two.
 LONG_WORD = 256
 
@@ -79,13 +80,23 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit fingerprint of every byte span, equal for equal bytes wherever they stand."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers, inverses = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit fingerprint of every byte span, equal for equal bytes wherever they stand.
+
+    Both ``starts`` and ``ends`` must rise. The bytes are worked through in blocks that fit the processor's cache.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        first = starts[done]
+        stop = max(int(np.searchsorted(ends, first + BLOCK_BYTES, side="right")), done + 1)
+        part = data[first : min(ends[stop - 1], first + BLOCK_BYTES)]
+        powers, inverses = _power_tables(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * powers[: len(part)], out=sums[1:])
+        # Only a long word can end beyond the block, and its digest follows below.
+        a, b = starts[done:stop] - first, np.minimum(ends[done:stop] - first, len(part))
+        hashes[done:stop] = mix((sums[b] - sums[a]) * inverses[a] + (b - a).astype(np.uint64))
+        done = stop
     for i in np.flatnonzero(ends - starts > LONG_WORD):
         hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest(), "little")
     return hashes
