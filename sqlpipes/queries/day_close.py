@@ -113,7 +113,8 @@ def revenue_as_published(spark: SparkSession, data_dir: str, run: Run | None = N
         if exists(spark, f"{run.output}/{REVENUE_STEP.target}/run_date={day}/_SUCCESS"):
             continue
         newest = F.max_by(F.struct("version", "pays", "revenue_cents"), "version").alias("newest")
-        last = published_revenue(spark, run, day).groupBy("event_date").agg(newest).select("event_date", "newest.*")
+        # A few rows for each day of events: one task sums them faster than a shuffle.
+        last = published_revenue(spark, run, day).coalesce(1).groupBy("event_date").agg(newest).select("event_date", "newest.*")
         run_steps(spark, [REVENUE_STEP], day.isoformat(), run.output, {"revenue_changes": changes, "last_versions": last})
     return published_revenue(spark, run)
 
