@@ -21,6 +21,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 NO_MERGE = np.int64(1) << 40
 # Words remembered per worker before it starts afresh, about 50 bytes each.
 CACHED_WORDS = 3_000_000
+# Bytes of new words that are encoded at a time.
+WORD_BYTES = 1 << 17
 # Above this many symbols a word is merged alone, with a heap, instead of in rounds with the others.
 LONG_WORD = 128
 # From here on Python's lower-case forms may be older than the library's.
@@ -109,29 +112,32 @@ class BytePairEncoder:
         self._forget()
 
     def _build_trie(self, spelled: dict[int, list[int]]) -> None:
-        children: list[dict[int, int]] = [{}]
-        token_at = [-1]
-        for i, word in spelled.items():
-            node = 0
-            for s in word:
-                if s not in children[node]:
-                    children[node][s] = len(children)
-                    children.append({})
-                    token_at.append(-1)
-                node = children[node][s]
-            token_at[node] = i
-        # Nodes with children come first and have a row of transitions each; the last column is the end of a word.
-        order = sorted(range(1, len(children)), key=lambda n: not children[n])
-        new = np.zeros(len(children), np.int32)
-        new[order] = np.arange(1, len(children))
-        self.inner = 1 + sum(bool(c) for c in children[1:])
-        self.trie = np.zeros((self.inner, self.width + 1), np.int32)
-        for n, found in enumerate(children):
-            if found:
-                self.trie[new[n], list(found)] = new[list(found.values())]
-        self.token_at = np.full(len(children), -1, np.int32)
-        self.token_at[new] = token_at
-        self.single = self.token_at[self.trie[0, : self.width]]
+        """The trie as a sorted list of edges ``node * (width + 1) + symbol``; edge k leads to node k + 1.
+
+        Nodes are numbered level by level from the root, 0, so the edges of every further level sort after the others.
+        """
+        lengths = np.array([len(w) for w in spelled.values()])
+        flat = np.fromiter(chain.from_iterable(spelled.values()), np.int64, int(lengths.sum()))
+        first = np.cumsum(lengths) - lengths
+        node, edges, nodes = np.zeros(len(lengths), np.int64), [], 1
+        for depth in range(int(lengths.max())):
+            longer = np.flatnonzero(lengths > depth)
+            level, which = np.unique(node[longer] * (self.width + 1) + flat[first[longer] + depth], return_inverse=True)
+            edges.append(level)
+            node[longer] = nodes + which
+            nodes += len(level)
+        self.edges = np.append(np.concatenate(edges), np.iinfo(np.int64).max)
+        self.token_at = np.full(nodes, -1, np.int32)
+        self.token_at[node] = list(spelled)
+        self.inner = np.zeros(nodes, bool)
+        self.inner[self.edges[:-1] // (self.width + 1)] = True
+        self.single = self.token_at[self._next(np.zeros(self.width, np.int64), np.arange(self.width))]
+
+    def _next(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The nodes that ``symbol`` leads to, or 0."""
+        edge = node * (self.width + 1) + symbol
+        at = np.searchsorted(self.edges, edge)
+        return np.where(self.edges[at] == edge, at + 1, 0)
 
     def _build_merges(self, merges: list, vocabulary: dict[str, int]) -> None:
         n = len(merges)
@@ -191,12 +197,12 @@ class BytePairEncoder:
         token = np.append(self.single, -1)[symbols]
         step = np.ones(len(symbols), np.int64)
         at = np.flatnonzero(symbols < self.width)
-        node = self.trie[0, symbols[at]]
+        node = self._next(np.zeros(len(at), np.int64), symbols[at])
         depth = 1
         while True:
-            deeper = node < self.inner
+            deeper = self.inner[node]
             at, node = at[deeper], node[deeper]
-            node = self.trie[node, symbols[at + depth]]
+            node = self._next(node, symbols[at + depth])
             there = node > 0
             at, node = at[there], node[there]
             if not len(at):
@@ -235,6 +241,12 @@ class BytePairEncoder:
         out[spans_index(out_first[again], merged_counts)] = merged
         return out, out_counts
 
+    def _encode_blocks(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_words``, a bounded number of bytes at a time: the temporary arrays are many times larger."""
+        blocks = pieces(np.concatenate([[0], np.cumsum(ends - starts)]), WORD_BYTES)
+        ids, counts = zip(*(self.encode_words(data, starts[a:b], ends[a:b]) for a, b in blocks))
+        return np.concatenate(ids), np.concatenate(counts)
+
     def _merge(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Exact merging: in each round, every word joins all pairs of its lowest rank."""
         results: dict[int, np.ndarray] = {}
@@ -370,7 +382,7 @@ class BytePairEncoder:
             if len(self.known) > CACHED_WORDS:
                 self._forget()
                 at, new = np.zeros(len(distinct), np.int64), np.ones(len(distinct), bool)
-            ids, counts = self.encode_words(data, starts[example[new]], ends[example[new]])
+            ids, counts = self._encode_blocks(data, starts[example[new]], ends[example[new]])
             first = self.pooled + np.cumsum(counts) - counts
             self.known = np.insert(self.known, at[new], distinct[new])
             self.known_first = np.insert(self.known_first, at[new], first)
