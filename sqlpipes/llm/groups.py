@@ -6,6 +6,9 @@ answered by a broadcast, and only the others are joined by key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,25 @@ def save(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """As ``save``, for a large table that only the block needs: it is deleted at the end of the block.
+
+    Whatever the block returns must be written by then. Spark keeps shuffle files until the driver collects the objects
+    that stand for them, so this is asked for too: before the block for those that led to the table, and after it.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, name)
+    rows.write.parquet(f"{folder}/rows")
+    spark._jvm.System.gc()
+    try:
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        spark._jvm.System.gc()
+
+
 def with_group_values(rows: DataFrame, keys: list[str], values: dict[str, Column], total: int, spread: str, named: str | None = None, least: int = 1) -> DataFrame:
     """``rows`` with the aggregates ``values`` of their group, and optionally a ``named`` integer for each group.
 
