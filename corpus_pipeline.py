@@ -26,16 +26,16 @@ from sqlpipes.sources.tables import read_table
 # Training data keeps one of all documents that have at least this percentage of their shingles in common.
 NEAR_PERCENT = 80
 
-# Texts are handed to Python this many at a time. Spark's own default suits short rows; of long texts, so many are held
-# at once on both sides that an executor runs out of memory.
-BATCH_TEXTS = "1000"
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows are handed to Python in batches of this size. Each batch is held on both sides, several times over while it is
+# copied, and Spark's own default leaves an executor little memory for anything else.
+BATCH_BYTES = "2m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
 def _small_batches(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(BATCH_SETTING)
-    spark.conf.set(BATCH_SETTING, BATCH_TEXTS)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     try:
         yield
     finally:
