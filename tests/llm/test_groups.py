@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
 
-from sqlpipes.llm.groups import temporary
+from sqlpipes.llm.groups import save, temporary
 
 
 def folder_of(rows) -> Path:
@@ -25,3 +26,17 @@ def test_temporary_table_goes_after_an_error(spark):
         folder = folder_of(rows)
         raise ZeroDivisionError
     assert not folder.exists()
+
+
+def test_saved_table_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {n for n in (files.apply(i).getName() for i in range(files.size())) if n.startswith("shuffle_")}
+
+    before = shuffle_files()
+    save(spark.range(1000).repartition(3, "id"), "dealt")
+    # Files are deleted in the background.
+    until = time.time() + 10
+    while shuffle_files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
