@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sqlpipes.queries import event_reports as q
+from sqlpipes.sources import topic
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -36,3 +37,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_event_report_matches_reference_sql(spark, duck, sf_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir), duck, sql, rel=1e-9)
+
+
+def estimated_bytes(rows) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_events_are_not_taken_for_a_small_table(spark, small_dir):
+    """Two columns of a message make a part of its size, not a thousandth; else all events would be broadcast."""
+    ids = topic.events(spark, small_dir).select("event_id", "account_id")
+    assert estimated_bytes(ids) > estimated_bytes(topic.messages(spark, small_dir)) / 50
