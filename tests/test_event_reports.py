@@ -47,3 +47,16 @@ def test_events_are_not_taken_for_a_small_table(spark, small_dir):
     """Two columns of a message make a part of its size, not a thousandth; else all events would be broadcast."""
     ids = topic.events(spark, small_dir).select("event_id", "account_id")
     assert estimated_bytes(ids) > estimated_bytes(topic.messages(spark, small_dir)) / 50
+
+
+@pytest.mark.parametrize("job", [q.win_event_gaps])
+def test_summaries_of_many_events_are_not_broadcast(spark, small_dir, job):
+    """A summary per account and hour grows with the events, so with a low limit for broadcasts it is joined by key."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(estimated_bytes(topic.messages(spark, small_dir)) // 100))
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" not in plan
