@@ -49,7 +49,7 @@ def test_events_are_not_taken_for_a_small_table(spark, small_dir):
     assert estimated_bytes(ids) > estimated_bytes(topic.messages(spark, small_dir)) / 50
 
 
-@pytest.mark.parametrize("job", [q.win_event_gaps, q.session_funnel_per_account])
+@pytest.mark.parametrize("job", [q.win_event_gaps, q.session_funnel_daily, q.session_funnel_per_account])
 def test_summaries_of_many_events_are_not_broadcast(spark, small_dir, job):
     """A summary per account and hour grows with the events, so with a low limit for broadcasts it is joined by key."""
     name = "spark.sql.autoBroadcastJoinThreshold"
