@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -38,6 +39,13 @@ MESSAGES = [
     ("", False, None),
     (b'{"event_id": 1, "device": "\xff"}', False, None),
     (None, False, None),
+    # Texts that look like something else, and the reverse.
+    (f'{{{GOOD}, "device": "5"}}', True, (1, 2, "pay", None, None, AT)),
+    (f'{{{GOOD}, "device": true}}', False, (1, 2, "pay", None, None, AT)),
+    (f'{{{GOOD}, "device": NaN}}', False, (1, 2, "pay", None, None, AT)),
+    (f'{{{GOOD}, "device": {{"a": 1}}}}', False, (1, 2, "pay", None, None, AT)),
+    (f'{{"event_id": 1, "account_id": 2, "kind": "[x", "event_time": "{TIME}"}}', True, (1, 2, "[x", None, None, AT)),
+    ('{"event_id": 1, "account_id": 2, "kind": "pay", "event_time": "2025-06-01T25:00:00Z"}', False, None),
 ]
 
 
@@ -68,6 +76,13 @@ def test_one_good_field_is_enough_for_jobs_that_need_only_it(messages):
     assert by_no[14]["event_id"] is None
 
 
+def test_decoding_is_small_enough_to_be_compiled(messages, capsys):
+    """The JVM interprets methods above 8000 bytes, which takes several times as long."""
+    topic.parse_json_payload(messages).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 @pytest.mark.parametrize(
     "line, decodable",
     [
