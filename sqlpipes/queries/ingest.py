@@ -39,7 +39,9 @@ def ingest_batch(parse, columns: list[str], table: str, quarantine: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse(batch).cache()
+        # Without the raw messages, which are the larger part of a batch and have been decoded.
+        needed = dict.fromkeys(QUARANTINE_COLUMNS + columns + topic.ARRIVAL_ORDER + ["decodable"])
+        parsed = parse(batch).select(*needed).cache()
         try:
             bad = parsed.where(~F.col("decodable")).select(*QUARANTINE_COLUMNS).distinct()
             if _table_exists(spark, quarantine):

@@ -99,3 +99,12 @@ def test_ingest_json_matches_events(spark, duck, sf_dir):
     assert len(rows) == len(want)
     for a, b in zip(sorted(rows, key=lambda r: r[0]), sorted(want, key=lambda r: r[0])):
         assert a == b
+
+
+def test_raw_messages_are_not_cached(spark, small_dir, monkeypatch):
+    """A task reads its whole part of the cached batch, of which the raw messages would be the larger half."""
+    cached, frame = [], type(spark.range(1))
+    cache = frame.cache
+    monkeypatch.setattr(frame, "cache", lambda rows: cached.append(rows.columns) or cache(rows))
+    ingest.ingest_json_topic(spark, small_dir)
+    assert cached and all("msg_value" not in columns for columns in cached)
