@@ -20,6 +20,15 @@ def _order_struct(order: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the ``summary`` of their segment.
+
+    Both sides lie by key and segment already. Summaries grow with the rows, and Spark would broadcast them through the
+    driver whenever it takes them for small.
+    """
+    return rows.join(summary.hint("merge"), [key, "_seg"], "left")
+
+
 def with_neighbours(
     df: DataFrame,
     key: str,
@@ -59,7 +68,7 @@ def with_neighbours(
         F.lead("_first").over(ws).alias("_next_seg_first"),
         F.first("_first").over(ws.rowsBetween(Window.unboundedPreceding, 0)).alias("_key_first"),
     )
-    joined = seg.join(summary, [key, "_seg"], "left")
+    joined = _with_summary(seg, summary, key)
     out = joined
     for c in cols:
         if prev:
@@ -98,7 +107,7 @@ def running_sum(
     totals = seg.groupBy(key, "_seg").agg(F.sum(value).alias("_seg_total"))
     ws = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, "_seg", F.coalesce(F.sum("_seg_total").over(ws), F.lit(0)).alias("_before"))
-    res = seg.join(totals, [key, "_seg"], "left")
+    res = _with_summary(seg, totals, key)
     return res.withColumn(out, F.col("_before") + F.col("_in_seg")).drop("_seg", "_in_seg", "_before")
 
 
@@ -138,7 +147,7 @@ def running_max(
     tops = seg.groupBy(key, "_seg").agg(F.max(value).alias("_seg_max"))
     ws = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.select(key, "_seg", F.max("_seg_max").over(ws).alias("_before"))
-    res = seg.join(tops, [key, "_seg"], "left")
+    res = _with_summary(seg, tops, key)
     return res.withColumn(out, F.greatest("_before", "_in_seg")).drop("_seg", "_in_seg", "_before")
 
 
@@ -183,7 +192,7 @@ def number_sessions(
             F.lit(0),
         ).alias("_before"),
     )
-    res = seg.join(summary, [key, "_seg"], "left")
+    res = _with_summary(seg, summary, key)
     return res.withColumn(out, F.col("_before") + F.col("_first_new") + F.col("_cum")).drop(
         "_seg", "_gap_new", "_cum", "_first_new", "_before"
     )

@@ -60,3 +60,9 @@ def test_summaries_of_many_events_are_not_broadcast(spark, small_dir, job):
     finally:
         spark.conf.set(name, before)
     assert "BroadcastHashJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [q.win_event_gaps, q.session_funnel_daily])
+def test_summaries_that_look_small_are_not_broadcast(spark, small_dir, job):
+    """Spark's guess at a size can be far too low, and a broadcast passes through the driver whole."""
+    assert "BroadcastHashJoin" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
