@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from sqlpipes import session
 from sqlpipes.queries import event_reports as q
 from sqlpipes.sources import topic
 from tests.compare import assert_matches_sql
@@ -66,3 +69,12 @@ def test_summaries_of_many_events_are_not_broadcast(spark, small_dir, job):
 def test_summaries_that_look_small_are_not_broadcast(spark, small_dir, job):
     """Spark's guess at a size can be far too low, and a broadcast passes through the driver whole."""
     assert "BroadcastHashJoin" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitions_grow_with_the_events(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 50)
+    rows = topic.messages(spark, small_dir).count()
+    plan = topic.events(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    partitions = int(re.search(r"hashpartitioning\(event_id#\d+L, (\d+)\)", plan)[1])
+    assert partitions >= rows / 50 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    session.bound_shuffles(spark, 0)
